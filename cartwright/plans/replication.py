@@ -398,3 +398,7 @@ SELECT lsn, id, json_extract_string(payload, '$.email') AS email,
             THEN split_part(json_extract_string(payload, '$.email'), '@', 1) END AS username
 FROM first_deliveries WHERE table_name = 'customers' AND op IN ('I', 'U')
 """
+
+ORDER_STATUS_COUNTS_SQL = f"""
+SELECT status, count(*) AS orders FROM ({REPLICATE_ORDERS_SQL}) GROUP BY status
+"""
