@@ -24,7 +24,8 @@ class WinnerSink:
     """``foreachBatch`` handler: merge a batch into the kept rows, publish the cleaned table."""
 
     def __init__(self, spark: SparkSession, dest: str, state_name: str, output_name: str,
-                 pick, clean):
+                 pick, clean, prepare=None):
+        self.prepare = prepare
         self.state = VersionedTable(spark, dest, state_name)
         self.output = VersionedTable(spark, dest, output_name)
         self.pick = pick
@@ -34,15 +35,18 @@ class WinnerSink:
         current = self.state.current_version()
         if current is not None and current >= batch_id:
             return
+        if self.prepare is not None:
+            batch = self.prepare(batch)
         rows = batch if current is None else self.state.read().unionByName(batch)
         kept = self.pick(rows)
         self.output.publish(self.clean(kept), version=batch_id)
         self.state.publish(kept, version=batch_id)
 
 
-def _run_winner_stream(spark, root, table, dest, job, pick, clean, max_files_per_trigger):
+def _run_winner_stream(spark, root, table, dest, job, pick, clean, max_files_per_trigger,
+                       prepare=None):
     dest = dest or new_run_dir(spark, job)
-    sink = WinnerSink(spark, dest, f"{table}_kept", job, pick, clean)
+    sink = WinnerSink(spark, dest, f"{table}_kept", job, pick, clean, prepare)
     run_available(stream_table(spark, root, table, max_files_per_trigger), sink,
                   f"{dest}/_checkpoints/{job}")
     return sink.output.read()
@@ -63,10 +67,12 @@ def stream_cleaned_orders(spark: SparkSession, root: str, dest: str | None = Non
                               M.earliest_order_rows, M.clean_order_columns, max_files_per_trigger)
 
 
+def _feedback_columns(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("feedback_comment", "comments").select(*FEEDBACK_COLUMNS)
+
+
 def _feedback_pick(rows: DataFrame) -> DataFrame:
-    if "feedback_comment" in rows.columns:
-        rows = rows.withColumnRenamed("feedback_comment", "comments")
-    one_per_id = first_per_key(rows.select(*FEEDBACK_COLUMNS), ["id"], asc_last("order_id"))
+    one_per_id = first_per_key(rows, ["id"], asc_last("order_id"))
     return lowest_per_key(one_per_id, "order_id", "id")
 
 
@@ -74,7 +80,7 @@ def stream_feedback_dedup(spark: SparkSession, root: str, dest: str | None = Non
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """One feedback row per order, enforced at every micro-batch of arriving feedback."""
     return _run_winner_stream(spark, root, "src_feedback", dest, "feedback", _feedback_pick,
-                              lambda kept: kept, max_files_per_trigger)
+                              lambda kept: kept, max_files_per_trigger, _feedback_columns)
 
 
 _CUSTOMER_PREFIX = "c_"
