@@ -402,3 +402,20 @@ FROM first_deliveries WHERE table_name = 'customers' AND op IN ('I', 'U')
 ORDER_STATUS_COUNTS_SQL = f"""
 SELECT status, count(*) AS orders FROM ({REPLICATE_ORDERS_SQL}) GROUP BY status
 """
+
+REPLAY_USERNAME_BACKFILL_SQL = f"""
+SELECT id, email, CASE WHEN strpos(email, '@') > 0 THEN split_part(email, '@', 1) END AS username
+FROM ({REPLICATE_CUSTOMERS_SQL})
+"""
+
+ROUTE_CHANGE_FEED_SQL = """
+WITH keys AS (
+  SELECT table_name, count(DISTINCT k) AS fields
+  FROM (SELECT table_name, unnest(json_keys(payload)) AS k FROM change_feed WHERE op IN ('I', 'U'))
+  GROUP BY table_name)
+SELECT f.table_name, count(DISTINCT lsn) AS changes,
+       count(DISTINCT CAST(json_extract_string(payload, '$.id') AS BIGINT)) AS keys,
+       CAST(coalesce(max(keys.fields), 1) AS INTEGER) AS fields
+FROM change_feed f LEFT JOIN keys ON keys.table_name = f.table_name
+GROUP BY f.table_name
+"""

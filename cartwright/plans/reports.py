@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions import cleaning as R
+from cartwright.operators.components import connected_components
 from cartwright.operators.dedup import asc_last, first_per_key
 from cartwright.plans import models as M
 from cartwright.sources.tables import read_table
@@ -564,3 +565,33 @@ SELECT order_id, count(*) AS raw_rows,
        min(created_at) AS first_created_at, max(created_at) AS last_created_at
 FROM orders_raw WHERE order_id IS NOT NULL GROUP BY order_id
 """
+
+
+def identity_clusters(customers: DataFrame) -> DataFrame:
+    """Customers that share a usable cleaned email or phone, directly or through chains.
+
+    Each shared value links its holders to the group's smallest customer id (a star, not
+    all pairs), and connected components join the stars into clusters.
+    """
+    nodes = customers.filter(F.col("customer_id").isNotNull())
+    by_email = (nodes.filter(F.col("cleaned_email") != R.INVALID_CUSTOMER)
+                     .select("customer_id", F.concat(F.lit("e:"), "cleaned_email").alias("_value")))
+    by_phone = (nodes.filter(F.col("cleaned_phone") != R.UNKNOWN_PHONE)
+                     .select("customer_id", F.concat(F.lit("p:"), "cleaned_phone").alias("_value")))
+    holders = by_email.unionByName(by_phone)
+    first_holder = holders.groupBy("_value").agg(F.min("customer_id").alias("_first"))
+    edges = (holders.join(first_holder, "_value")
+                    .filter(F.col("customer_id") != F.col("_first"))
+                    .select(F.col("customer_id").alias("src"), F.col("_first").alias("dst")))
+    components = connected_components(edges)
+    labelled = (nodes.select("customer_id")
+                     .join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+                     .select("customer_id",
+                             F.coalesce("component", "customer_id").alias("cluster_id")))
+    sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labelled.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of customer ids likely to be one person, with the cluster's smallest id."""
+    return identity_clusters(M.cleaned_customers(spark, root))
