@@ -176,29 +176,28 @@ def _reasons(df: DataFrame, checks: Mapping[str, F.Column]) -> DataFrame:
               .select("id", F.explode("_reasons").alias("reason")))
 
 
-def split_source_rows(customers: DataFrame, orders: DataFrame, feedback: DataFrame):
-    """Accepted customers, orders and feedback, and the quarantined (table_name, id, reason).
+def quarantined_rows(customers: DataFrame, orders: DataFrame, feedback: DataFrame) -> DataFrame:
+    """(table_name, id, reason) for every source row and rule it breaks.
 
     Acceptance runs parents first: an order is an orphan unless its customer was accepted,
-    and feedback unless its order was accepted. Reference checks are left-anti/semi joins
-    against the accepted parent keys.
+    and feedback unless its order was accepted. Reference checks join against the accepted
+    parent keys; the repeated sub-plans are computed once (Spark reuses the exchanges).
     """
-    lengths = TEXT_LIMITS
     cust_checks = {
-        "too_long": _too_long(lengths["src_customers"]),
+        "too_long": _too_long(TEXT_LIMITS["src_customers"]),
         "invalid_json": F.col("address").isNotNull() & parse_json_text("address").isNull(),
     }
     cust_bad = _reasons(customers, cust_checks)
-    cust_ok = customers.join(cust_bad.select("id"), "id", "left_anti")
+    cust_ok = customers.select("id").join(cust_bad.select("id"), "id", "left_anti")
 
     accepted_customer = cust_ok.select(F.col("id").alias("customer_id"), F.lit(True).alias("_ok"))
     orders_k = orders.join(accepted_customer, "customer_id", "left")
     order_checks = {
-        "too_long": _too_long(lengths["src_orders"]),
+        "too_long": _too_long(TEXT_LIMITS["src_orders"]),
         "orphan": F.col("customer_id").isNotNull() & F.col("_ok").isNull(),
     }
     order_bad = _reasons(orders_k, order_checks)
-    order_ok = orders.join(order_bad.select("id"), "id", "left_anti")
+    order_ok = orders.select("id").join(order_bad.select("id"), "id", "left_anti")
 
     accepted_order = order_ok.select(F.col("id").alias("order_id"), F.lit(True).alias("_ok"))
     first_per_order = (feedback.filter(F.col("order_id").isNotNull())
@@ -210,12 +209,15 @@ def split_source_rows(customers: DataFrame, orders: DataFrame, feedback: DataFra
         "orphan": F.col("order_id").isNotNull() & F.col("_ok").isNull(),
     }
     feedback_bad = _reasons(feedback_k, feedback_checks)
-    feedback_ok = feedback.join(feedback_bad.select("id"), "id", "left_anti")
+    return (cust_bad.select(F.lit("customers").alias("table_name"), "id", "reason")
+            .unionByName(order_bad.select(F.lit("orders").alias("table_name"), "id", "reason"))
+            .unionByName(feedback_bad.select(F.lit("feedback").alias("table_name"), "id", "reason")))
 
-    quarantined = (cust_bad.select(F.lit("customers").alias("table_name"), "id", "reason")
-                   .unionByName(order_bad.select(F.lit("orders").alias("table_name"), "id", "reason"))
-                   .unionByName(feedback_bad.select(F.lit("feedback").alias("table_name"), "id", "reason")))
-    return cust_ok, order_ok, feedback_ok, quarantined
+
+def accepted_rows(rows: DataFrame, quarantined: DataFrame, table: str) -> DataFrame:
+    """The rows of ``table`` with no quarantine reason."""
+    bad = quarantined.filter(F.col("table_name") == table).select("id")
+    return rows.join(bad, "id", "left_anti")
 
 
 def _too_long(limits: Mapping[str, int]) -> F.Column:
@@ -226,15 +228,24 @@ def _too_long(limits: Mapping[str, int]) -> F.Column:
 
 
 def quarantine_source_rows(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Write accepted customers, orders and feedback, and the quarantined rows with reasons."""
+    """Write the quarantined rows with reasons, then the accepted customers, orders, feedback.
+
+    The quarantine list is computed once and published first; the accepted tables are the
+    sources minus the published list, so the checks never run twice.
+    """
     out = _dest(spark, dest, "quarantine_source_rows")
-    feedback = read_table(spark, root, "src_feedback").withColumnRenamed("feedback_comment", "comments")
-    parts = split_source_rows(read_table(spark, root, "src_customers"),
-                              read_table(spark, root, "src_orders"),
-                              feedback.select(*FEEDBACK_COLUMNS))
-    for name, df in zip(("customers", "orders", "feedback", "quarantine"), parts):
-        VersionedTable(spark, out, name).publish(df)
-    return VersionedTable(spark, out, "quarantine").read()
+    sources = {
+        "customers": read_table(spark, root, "src_customers"),
+        "orders": read_table(spark, root, "src_orders"),
+        "feedback": read_table(spark, root, "src_feedback")
+        .withColumnRenamed("feedback_comment", "comments").select(*FEEDBACK_COLUMNS),
+    }
+    quarantine = VersionedTable(spark, out, "quarantine")
+    quarantine.publish(quarantined_rows(sources["customers"], sources["orders"], sources["feedback"]))
+    published = quarantine.read()
+    for name, rows in sources.items():
+        VersionedTable(spark, out, name).publish(accepted_rows(rows, published, name))
+    return published
 
 
 # --- loading -------------------------------------------------------------------------------

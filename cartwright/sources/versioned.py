@@ -85,5 +85,5 @@ class VersionedTable:
             [(version, location, df.schema.json(), datetime.datetime.now(datetime.UTC).replace(tzinfo=None))],
             COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self.read().createOrReplaceTempView(self.name)
+        self.spark.read.schema(df.schema).parquet(location).createOrReplaceTempView(self.name)
         return version
