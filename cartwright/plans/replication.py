@@ -270,14 +270,16 @@ REPLICATE_CUSTOMERS_SQL = _replica_sql(
     "customers",
     "SELECT id, first_name, last_name, email, address, CAST(NULL AS BOOLEAN) AS marketing_opt_in "
     "FROM src_customers",
-    "json_extract_string(payload, '$.first_name'), json_extract_string(payload, '$.last_name'), "
-    "json_extract_string(payload, '$.email'), json_extract_string(payload, '$.address'), "
-    "CAST(json_extract(payload, '$.marketing_opt_in') AS BOOLEAN)")
+    "json_extract_string(payload, '$.first_name') AS first_name, "
+    "json_extract_string(payload, '$.last_name') AS last_name, "
+    "json_extract_string(payload, '$.email') AS email, "
+    "json_extract_string(payload, '$.address') AS address, "
+    "CAST(json_extract(payload, '$.marketing_opt_in') AS BOOLEAN) AS marketing_opt_in")
 
 REPLICATE_ORDERS_SQL = _replica_sql(
     "orders", "SELECT id, customer_id, status FROM src_orders",
-    "CAST(json_extract_string(payload, '$.customer_id') AS BIGINT), "
-    "json_extract_string(payload, '$.status')")
+    "CAST(json_extract_string(payload, '$.customer_id') AS BIGINT) AS customer_id, "
+    "json_extract_string(payload, '$.status') AS status")
 
 REPAIRED_FEEDBACK_SNAPSHOT_SQL = """
 SELECT id, order_id, rating, feedback_comment AS comments FROM src_feedback f
@@ -286,15 +288,15 @@ WHERE order_id IS NULL OR id = (SELECT min(id) FROM src_feedback g WHERE g.order
 
 REPLICATE_FEEDBACK_SQL = _replica_sql(
     "feedback", REPAIRED_FEEDBACK_SNAPSHOT_SQL,
-    "CAST(json_extract_string(payload, '$.order_id') AS BIGINT), "
-    "CAST(json_extract_string(payload, '$.rating') AS INTEGER), "
-    "json_extract_string(payload, '$.comments')")
+    "CAST(json_extract_string(payload, '$.order_id') AS BIGINT) AS order_id, "
+    "CAST(json_extract_string(payload, '$.rating') AS INTEGER) AS rating, "
+    "json_extract_string(payload, '$.comments') AS comments")
 
 REPLICATE_NEW_TABLES_SQL = _replica_sql(
     "gift_cards", None,
-    "CAST(json_extract_string(payload, '$.customer_id') AS BIGINT), "
-    "CAST(json_extract(payload, '$.balance') AS DOUBLE), "
-    "CAST(json_extract_string(payload, '$.issued_at') AS TIMESTAMP)")
+    "CAST(json_extract_string(payload, '$.customer_id') AS BIGINT) AS customer_id, "
+    "CAST(json_extract(payload, '$.balance') AS DOUBLE) AS balance, "
+    "CAST(json_extract_string(payload, '$.issued_at') AS TIMESTAMP) AS issued_at")
 
 CUSTOMER_COUNT_SQL = f"SELECT count(*) AS rows FROM ({REPLICATE_CUSTOMERS_SQL})"
 
@@ -419,3 +421,63 @@ SELECT f.table_name, count(DISTINCT lsn) AS changes,
 FROM change_feed f LEFT JOIN keys ON keys.table_name = f.table_name
 GROUP BY f.table_name
 """
+
+
+def gift_card_balances_of(gift_cards: DataFrame) -> DataFrame:
+    """Live gift cards per customer: cards, total balance, first and last issue time."""
+    return (gift_cards.groupBy("customer_id")
+                      .agg(F.count(F.lit(1)).alias("cards"),
+                           F.sum("balance").alias("balance"),
+                           F.min("issued_at").alias("first_issued_at"),
+                           F.max("issued_at").alias("last_issued_at")))
+
+
+def gift_card_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the live replicated gift cards and their total balance."""
+    return gift_card_balances_of(replicated_table(spark, root, "gift_cards"))
+
+
+def batch_lag(feed_df: DataFrame) -> DataFrame:
+    """Per delivery batch: changes first delivered in it, redeliveries, and commit-time spread.
+
+    ``lag_hours`` is the time from the oldest commit first delivered in the batch to the
+    newest: how far behind the batch's oldest change was delivered.
+    """
+    firsts = C.first_deliveries(feed_df).select("lsn", F.col("batch_no").alias("_first"))
+    marked = feed_df.join(firsts, "lsn").withColumn("_is_first", F.col("batch_no") == F.col("_first"))
+    oldest = F.min(F.when(F.col("_is_first"), F.col("committed_at")))
+    newest = F.max(F.when(F.col("_is_first"), F.col("committed_at")))
+    return (marked.groupBy("batch_no")
+                  .agg(F.count_distinct(F.when(F.col("_is_first"), F.col("lsn"))).alias("changes"),
+                       F.count(F.when(~F.col("_is_first"), 1)).alias("redeliveries"),
+                       oldest.alias("oldest_commit"), newest.alias("newest_commit"))
+                  .withColumn("lag_hours",
+                              F.timestamp_diff("MICROSECOND", F.col("oldest_commit"),
+                                               F.col("newest_commit")) / 3.6e9))
+
+
+def replication_batch_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How much each delivery batch carried and how old its oldest change was."""
+    return batch_lag(feed(spark, root))
+
+
+GIFT_CARD_BALANCES_SQL = f"""
+SELECT customer_id, count(*) AS cards, sum(balance) AS balance,
+       min(issued_at) AS first_issued_at, max(issued_at) AS last_issued_at
+FROM ({REPLICATE_NEW_TABLES_SQL}) GROUP BY customer_id
+"""
+
+REPLICATION_BATCH_LAG_SQL = """
+WITH firsts AS (SELECT lsn, min(batch_no) AS first_batch FROM change_feed GROUP BY lsn),
+marked AS (
+  SELECT f.*, f.batch_no = firsts.first_batch AS is_first
+  FROM change_feed f JOIN firsts USING (lsn))
+SELECT batch_no,
+       count(DISTINCT lsn) FILTER (WHERE is_first) AS changes,
+       count(*) FILTER (WHERE NOT is_first) AS redeliveries,
+       min(committed_at) FILTER (WHERE is_first) AS oldest_commit,
+       max(committed_at) FILTER (WHERE is_first) AS newest_commit,
+       epoch_us(max(committed_at) FILTER (WHERE is_first) - min(committed_at) FILTER (WHERE is_first))
+         / 3600000000.0 AS lag_hours
+FROM marked GROUP BY batch_no
+"""

@@ -595,3 +595,34 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of customer ids likely to be one person, with the cluster's smallest id."""
     return identity_clusters(M.cleaned_customers(spark, root))
+
+
+def country_coverage(customers: DataFrame, country_dim: DataFrame) -> DataFrame:
+    """Customers per cleaned country code, and whether the country table knows the code.
+
+    The cleaning maps only a few spellings to codes; this shows which codes customers end up
+    with and which of them the country table (trimmed, upper-cased ISO codes) does not know.
+    """
+    known = (country_dim.select(F.upper(F.trim("iso_code")).alias("cleaned_country_code"))
+                        .filter(F.col("cleaned_country_code").isNotNull())
+                        .distinct()
+                        .withColumn("in_country_dim", F.lit(True)))
+    per_code = (customers.groupBy("cleaned_country_code")
+                         .agg(F.count(F.lit(1)).alias("customers")))
+    return (per_code.join(known, "cleaned_country_code", "left")
+                    .select("cleaned_country_code", "customers",
+                            F.coalesce("in_country_dim", F.lit(False)).alias("in_country_dim")))
+
+
+def country_code_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned country codes with their customers, flagged when the country table lacks them."""
+    return country_coverage(M.cleaned_customers(spark, root), read_table(spark, root, "country_dim"))
+
+
+COUNTRY_CODE_COVERAGE_SQL = MODELS_SQL + """
+, known AS (SELECT DISTINCT upper(trim(iso_code, ' ')) AS code FROM country_dim WHERE iso_code IS NOT NULL)
+SELECT cleaned_country_code, count(*) AS customers,
+       coalesce(max(CASE WHEN known.code IS NOT NULL THEN true END), false) AS in_country_dim
+FROM cleaned_customers LEFT JOIN known ON known.code = cleaned_country_code
+GROUP BY cleaned_country_code
+"""

@@ -6,7 +6,8 @@ from tests.compare import assert_same_rows, duckdb_over
 
 BATCH_JOBS = ["customer_count", "replica_tombstones", "replication_net_changes",
               "change_feed_op_counts", "daily_change_volume", "late_change_records",
-              "recent_order_events", "order_status_transitions", "order_fulfilment_times"]
+              "recent_order_events", "order_status_transitions", "order_fulfilment_times",
+              "gift_card_balances", "replication_batch_lag"]
 REPLICAS = {"customers": R.REPLICATE_CUSTOMERS_SQL, "orders": R.REPLICATE_ORDERS_SQL,
             "feedback": R.REPLICATE_FEEDBACK_SQL, "gift_cards": R.REPLICATE_NEW_TABLES_SQL}
 

@@ -11,7 +11,7 @@ EXACT = [
     "unknown_dimension_share", "discontinued_product_orders", "customer_order_summary",
     "contact_quality_by_country", "email_domain_counts", "customers_without_orders",
     "duplicate_email_groups", "product_status_by_category", "amount_cleaning_audit",
-    "customer_version_history", "order_revision_audit",
+    "customer_version_history", "order_revision_audit", "country_code_coverage",
 ]
 
 
