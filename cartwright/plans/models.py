@@ -9,10 +9,11 @@
 
 Plan shape: the two deduplications each shuffle once on their key, with a partial top-1
 before the exchange; products need no shuffle. The final joins are left joins on the order
-side: Spark broadcasts a dimension only when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (the product catalog does not grow with orders),
-otherwise it sort-merge joins, and adaptive execution splits a customer key that holds a
-large share of the orders.
+side. The customer join splits off the customers with the most orders (``lookup_join``):
+their few dimension rows are broadcast, so an account holding a large share of all orders
+does not land in one task. The product catalog does not grow with orders; Spark broadcasts
+it when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge
+joins it otherwise.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions import cleaning as R
 from cartwright.operators.dedup import asc_last, desc_last, first_per_key
+from cartwright.operators.joins import lookup_join
 from cartwright.sources.tables import read_table
 
 # Order that picks a customer's kept version: latest update first, then the other columns.
@@ -86,16 +88,18 @@ def clean_products(products_raw: DataFrame) -> DataFrame:
         R.product_status("active_flag").alias("product_status"))
 
 
-def final_result(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def final_result(orders: DataFrame, customers: DataFrame, products: DataFrame,
+                 key_source: DataFrame | None = None) -> DataFrame:
     """Join cleaned orders to their customer's country and product's category.
 
     Only the two needed dimension columns travel through the joins. Null keys match nothing,
-    and a missed match or a null attribute both read as unknown.
+    and a missed match or a null attribute both read as unknown. ``key_source`` (the raw
+    orders) is where the busiest customers are counted; it defaults to ``orders``.
     """
     countries = customers.select("customer_id", F.col("cleaned_country_code").alias("_country"))
     categories = products.select("product_id", F.col("cleaned_category").alias("_category"))
-    joined = (orders.join(countries, "customer_id", "left")
-                    .join(categories, "product_id", "left"))
+    joined = (lookup_join(orders, countries, "customer_id", key_source=key_source)
+              .join(categories, "product_id", "left"))
     return joined.select(
         "order_id", "customer_id", "product_id",
         F.col("cleaned_amount").alias("amount"),
@@ -123,7 +127,8 @@ def cleaned_products(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_final_result(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned order with its dollar value, product category and customer country."""
     return final_result(cleaned_orders(spark, root), cleaned_customers(spark, root),
-                        cleaned_products(spark, root))
+                        cleaned_products(spark, root),
+                        key_source=read_table(spark, root, "orders_raw"))
 
 
 # Reference SQL (DuckDB dialect) stating each model's result by brute force; tests compare

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartwright.functions import cleaning as R
 from cartwright.operators.components import connected_components
 from cartwright.operators.dedup import asc_last, first_per_key
+from cartwright.operators.joins import lookup_join
 from cartwright.plans import models as M
 from cartwright.sources.tables import read_table
 
@@ -135,7 +136,7 @@ def unknown_dimensions(orders: DataFrame, customers: DataFrame, products: DataFr
                             F.col("cleaned_category").alias("_category"))
     custs = customers.select("customer_id", F.lit(True).alias("_c_hit"),
                              F.col("cleaned_country_code").alias("_country"))
-    joined = orders.join(custs, "customer_id", "left").join(prods, "product_id", "left")
+    joined = lookup_join(orders, custs, "customer_id").join(prods, "product_id", "left")
     p_hit, c_hit = F.col("_p_hit").isNotNull(), F.col("_c_hit").isNotNull()
     unknown_cat, unknown_cty = F.col("_category").isNull(), F.col("_country").isNull()
 
@@ -219,7 +220,7 @@ def email_domain_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customers_without(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    buyers = orders.select("customer_id").filter(F.col("customer_id").isNotNull())
+    buyers = orders.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
     return (customers.filter(F.col("customer_id").isNotNull())
                      .join(buyers, "customer_id", "left_anti")
                      .select("customer_id", "cleaned_email", "cleaned_country_code"))
@@ -580,7 +581,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
                      .select("customer_id", F.concat(F.lit("p:"), "cleaned_phone").alias("_value")))
     holders = by_email.unionByName(by_phone)
     first_holder = holders.groupBy("_value").agg(F.min("customer_id").alias("_first"))
-    edges = (holders.join(first_holder, "_value")
+    edges = (lookup_join(holders, first_holder, "_value", how="inner")
                     .filter(F.col("customer_id") != F.col("_first"))
                     .select(F.col("customer_id").alias("src"), F.col("_first").alias("dst")))
     components = connected_components(edges)

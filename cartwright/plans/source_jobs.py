@@ -17,6 +17,7 @@ from cartwright.functions.json_fields import is_json_object, json_text_field, pa
 from cartwright.functions.text import derive_username
 from cartwright.operators import quality
 from cartwright.operators.dedup import lowest_per_key
+from cartwright.operators.joins import lookup_join
 from cartwright.operators.profiling import row_counts
 from cartwright.plans import models as M
 from cartwright.plans.audits import TEXT_LIMITS
@@ -191,7 +192,7 @@ def quarantined_rows(customers: DataFrame, orders: DataFrame, feedback: DataFram
     cust_ok = customers.select("id").join(cust_bad.select("id"), "id", "left_anti")
 
     accepted_customer = cust_ok.select(F.col("id").alias("customer_id"), F.lit(True).alias("_ok"))
-    orders_k = orders.join(accepted_customer, "customer_id", "left")
+    orders_k = lookup_join(orders, accepted_customer, "customer_id")
     order_checks = {
         "too_long": _too_long(TEXT_LIMITS["src_orders"]),
         "orphan": F.col("customer_id").isNotNull() & F.col("_ok").isNull(),

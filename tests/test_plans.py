@@ -3,6 +3,7 @@ and jobs whose invariants depend on what they publish."""
 
 from pyspark.sql import functions as F
 
+from cartwright.operators.joins import lookup_join
 from cartwright.plans import audits, models, reports, source_jobs
 from cartwright.sources.versioned import VersionedTable
 
@@ -20,11 +21,14 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_models_have_no_python_and_no_forced_broadcast(spark, sf001):
+def test_models_broadcast_only_bounded_hot_keys(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = plan_of(models.cleaned_final_result(spark, sf001))
-        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        df = models.cleaned_final_result(spark, sf001)
+        plan = plan_of(df)
+        assert "SortMergeJoin" in plan
+        # Every broadcast holds either the top-k hot keys or their (at most k) dimension rows.
+        assert plan.count("BroadcastExchange") <= 3 * plan.count("TakeOrderedAndProject")
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for job in (models.cleaned_customers, models.cleaned_orders, models.cleaned_final_result,
@@ -62,3 +66,17 @@ def test_publish_models_builds_final_from_published_tables(spark, sf001, scratch
     final = VersionedTable(spark, scratch, "cleaned_final_result").read()
     direct = models.cleaned_final_result(spark, sf001)
     assert final.exceptAll(direct).isEmpty() and direct.exceptAll(final).isEmpty()
+
+
+def test_lookup_join_equals_the_plain_join_and_splits_hot_keys(spark):
+    # Made-up facts for the test: key 7 holds a third of the rows, some keys are null or missing.
+    facts = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 11 == 0, F.lit(None))
+         .otherwise(F.col("id") % 500).alias("k"), F.col("id").alias("v"))
+    dims = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    for how in ("left", "inner"):
+        split = lookup_join(facts, dims, "k", how, hot_keys=4)
+        plain = facts.join(dims, "k", how)
+        assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+    plan = plan_of(lookup_join(facts, dims, "k", "left", hot_keys=4))
+    assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan
