@@ -108,6 +108,13 @@ class FinalResultSink:
         current = self.output.current_version()
         if current is not None and current >= batch_id:
             return
+        batch = batch.persist()
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         orders = (batch.filter(F.col("_source") == "orders")
                        .select(*[F.col(f.name) for f in ORDERS_RAW]))
         customers = (batch.filter(F.col("_source") == "customers")
