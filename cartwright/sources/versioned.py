@@ -9,6 +9,9 @@ overwrite a path it is reading, and a failed overwrite would leave the table emp
 
 Streaming jobs publish with the micro-batch id as the version, which makes a replayed batch
 after a restart a no-op.
+
+Each table has one writer. The object that publishes a version remembers its commit, so it
+does not re-read the log; a new object (another job, or a restart) reads the log once.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 import datetime
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +39,7 @@ class VersionedTable:
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
         self.commits_path = f"{self.path}/_commits"
+        self._latest = None
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -47,10 +51,13 @@ class VersionedTable:
 
     def latest_commit(self):
         """The newest commit row, or None before the first publish (reads one row)."""
+        if self._latest is not None:
+            return self._latest
         commits = self._commits()
         if commits is None:
             return None
-        return commits.orderBy(F.col("version").desc()).limit(1).first()
+        self._latest = commits.orderBy(F.col("version").desc()).limit(1).first()
+        return self._latest
 
     def current_version(self) -> int | None:
         commit = self.latest_commit()
@@ -81,9 +88,10 @@ class VersionedTable:
         location = f"{self.path}/v{version:012d}"
         out = df if partitions is None else df.repartition(partitions)
         out.write.mode("overwrite").parquet(location)
-        commit = self.spark.createDataFrame(
-            [(version, location, df.schema.json(), datetime.datetime.now(datetime.UTC).replace(tzinfo=None))],
-            COMMIT_SCHEMA)
+        row = (version, location, df.schema.json(),
+               datetime.datetime.now(datetime.UTC).replace(tzinfo=None))
+        commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._latest = Row(**dict(zip(COMMIT_SCHEMA.names, row)))
         self.spark.read.schema(df.schema).parquet(location).createOrReplaceTempView(self.name)
         return version
