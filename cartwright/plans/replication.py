@@ -143,15 +143,23 @@ def daily_change_volume(spark: SparkSession, root: str) -> DataFrame:
 def late_changes(feed_df: DataFrame) -> DataFrame:
     """Changes delivered after a newer change to the same row had already arrived.
 
-    Per row key, changes are ordered by lsn descending; the running minimum of the first
-    delivery batch over the newer changes tells whether one of them arrived earlier.
+    A change first delivered in batch b is late when an earlier batch carried a higher lsn
+    for the same row. The newest lsn per (row, batch) is aggregated first, so a row changed
+    millions of times shrinks to one value per delivery batch before any ordering; a running
+    maximum over those batches then gives, for each (row, batch), the newest lsn delivered
+    before it, and each change looks it up by (row, batch), which spreads a busy row's
+    changes over its batches.
     """
     firsts = C.first_deliveries(feed_df).select(
         "lsn", "table_name", C.payload_id().alias("id"), "batch_no")
-    newer = (Window.partitionBy("table_name", "id").orderBy(F.col("lsn").desc())
-                   .rowsBetween(Window.unboundedPreceding, -1))
-    return (firsts.withColumn("_newer_first", F.min("batch_no").over(newer))
-                  .filter(F.col("_newer_first") < F.col("batch_no"))
+    per_batch = (firsts.groupBy("table_name", "id", "batch_no")
+                       .agg(F.max("lsn").alias("_newest")))
+    earlier = (Window.partitionBy("table_name", "id").orderBy("batch_no")
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    before = per_batch.select("table_name", "id", "batch_no",
+                              F.max("_newest").over(earlier).alias("_newest_before"))
+    return (firsts.join(before, ["table_name", "id", "batch_no"])
+                  .filter(F.col("_newest_before") > F.col("lsn"))
                   .select("lsn", "table_name", "id", "batch_no"))
 
 
