@@ -69,7 +69,8 @@ def username_and_order_events(changes: DataFrame) -> DataFrame:
     event = F.to_json(F.struct(F.get_json_object("payload", "$.id").cast("bigint").alias("order_id"),
                                F.get_json_object("payload", "$.customer_id").cast("bigint")
                                 .alias("customer_id"),
-                               F.concat(F.lit("order_"), status).alias("event_type")))
+                               F.concat(F.lit("order_"), status).alias("event_type")),
+                     {"ignoreNullFields": "false"})
     return fan_out(changes, [
         record(table, F.coalesce(altered, F.col("payload"))),
         F.when(is_order_status, record("order_events", event)),
