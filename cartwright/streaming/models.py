@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.operators.changes import upsert
 from cartwright.operators.dedup import asc_last, first_per_key, lowest_per_key
 from cartwright.plans import models as M
 from cartwright.plans.source_jobs import FEEDBACK_COLUMNS
@@ -21,11 +22,15 @@ from cartwright.streaming.runner import run_available
 
 
 class WinnerSink:
-    """``foreachBatch`` handler: merge a batch into the kept rows, publish the cleaned table."""
+    """``foreachBatch`` handler: merge a batch into the kept rows, publish the cleaned table.
+
+    Only the batch's keys are re-picked; kept rows of other keys are copied unchanged.
+    """
 
     def __init__(self, spark: SparkSession, dest: str, state_name: str, output_name: str,
-                 pick, clean, prepare=None):
+                 pick, clean, prepare=None, keys=()):
         self.prepare = prepare
+        self.keys = list(keys)
         self.state = VersionedTable(spark, dest, state_name)
         self.output = VersionedTable(spark, dest, output_name)
         self.pick = pick
@@ -37,16 +42,18 @@ class WinnerSink:
             return
         if self.prepare is not None:
             batch = self.prepare(batch)
-        rows = batch if current is None else self.state.read().unionByName(batch)
-        kept = self.pick(rows)
+        if current is None:
+            kept = self.pick(batch)
+        else:
+            kept = upsert(self.state.read(), batch, self.keys, self.pick)
         self.output.publish(self.clean(kept), version=batch_id)
         self.state.publish(kept, version=batch_id)
 
 
 def _run_winner_stream(spark, root, table, dest, job, pick, clean, max_files_per_trigger,
-                       prepare=None):
+                       prepare=None, keys=()):
     dest = dest or new_run_dir(spark, job)
-    sink = WinnerSink(spark, dest, f"{table}_kept", job, pick, clean, prepare)
+    sink = WinnerSink(spark, dest, f"{table}_kept", job, pick, clean, prepare, keys)
     run_available(stream_table(spark, root, table, max_files_per_trigger), sink,
                   f"{dest}/_checkpoints/{job}")
     return sink.output.read()
@@ -57,14 +64,15 @@ def stream_cleaned_customers(spark: SparkSession, root: str, dest: str | None =
     """cleaned_customers maintained while customers_raw rows arrive."""
     return _run_winner_stream(spark, root, "customers_raw", dest, "cleaned_customers",
                               M.latest_customer_versions, M.clean_customer_columns,
-                              max_files_per_trigger)
+                              max_files_per_trigger, keys=["customer_id"])
 
 
 def stream_cleaned_orders(spark: SparkSession, root: str, dest: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """cleaned_orders maintained while orders_raw rows arrive, late rows included."""
     return _run_winner_stream(spark, root, "orders_raw", dest, "cleaned_orders",
-                              M.earliest_order_rows, M.clean_order_columns, max_files_per_trigger)
+                              M.earliest_order_rows, M.clean_order_columns, max_files_per_trigger,
+                              keys=["order_id"])
 
 
 def _feedback_columns(rows: DataFrame) -> DataFrame:
@@ -80,7 +88,8 @@ def stream_feedback_dedup(spark: SparkSession, root: str, dest: str | None = Non
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """One feedback row per order, enforced at every micro-batch of arriving feedback."""
     return _run_winner_stream(spark, root, "src_feedback", dest, "feedback", _feedback_pick,
-                              lambda kept: kept, max_files_per_trigger, _feedback_columns)
+                              lambda kept: kept, max_files_per_trigger, _feedback_columns,
+                              keys=["order_id"])
 
 
 _CUSTOMER_PREFIX = "c_"
@@ -119,10 +128,11 @@ class FinalResultSink:
                        .select(*[F.col(f.name) for f in ORDERS_RAW]))
         customers = (batch.filter(F.col("_source") == "customers")
                           .select(*[F.col(_CUSTOMER_PREFIX + f.name).alias(f.name) for f in CUSTOMERS_RAW]))
-        kept_orders = M.earliest_order_rows(
-            orders if not self.orders.exists() else self.orders.read().unionByName(orders))
-        kept_customers = M.latest_customer_versions(
-            customers if not self.customers.exists() else self.customers.read().unionByName(customers))
+        kept_orders = (M.earliest_order_rows(orders) if not self.orders.exists() else
+                       upsert(self.orders.read(), orders, ["order_id"], M.earliest_order_rows))
+        kept_customers = (M.latest_customer_versions(customers) if not self.customers.exists() else
+                          upsert(self.customers.read(), customers, ["customer_id"],
+                                 M.latest_customer_versions))
         final = M.final_result(M.clean_order_columns(kept_orders),
                                M.clean_customer_columns(kept_customers), self.products)
         self.output.publish(final, version=batch_id)

@@ -8,7 +8,7 @@ from cartwright.functions.json_fields import is_json_object, is_valid_json
 from cartwright.functions.text import derive_username, is_blank
 from cartwright.operators import changes as C
 from cartwright.operators import quality
-from cartwright.operators.dedup import lowest_per_key
+from cartwright.operators.dedup import asc_last, first_per_key, lowest_per_key
 
 
 def one(spark, expr, value, kind="string"):
@@ -117,3 +117,15 @@ def test_late_older_change_cannot_revive_a_deleted_row(spark):
     # The same changes in one batch, in any order, give the same table.
     together = C.apply_changes(snapshot, C.decode(first.unionByName(later), "orders"))
     assert {r.id: r.status for r in together.collect()} == live
+
+
+def test_upsert_equals_a_full_repick_including_null_keys(spark):
+    def pick(df):
+        return first_per_key(df, ["k"], asc_last("v"))
+
+    state = pick(spark.createDataFrame([(1, 5), (2, 3), (None, 9), (4, 1)], "k bigint, v bigint"))
+    batch = spark.createDataFrame([(1, 2), (2, 8), (None, 4), (3, 7)], "k bigint, v bigint")
+    full = pick(state.unionByName(batch))
+    for limit in (0, 100):
+        got = C.upsert(state, batch, ["k"], pick, broadcast_limit=limit)
+        assert sorted(got.collect(), key=str) == sorted(full.collect(), key=str)
