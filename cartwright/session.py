@@ -37,8 +37,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write published tables, stream checkpoints and lineage checkpoints below it, so it
-    must be a location every executor can reach (HDFS, S3, ...). It is never a machine-local
-    temporary folder chosen by the library.
+    must be a location every executor can reach (HDFS, S3, ...). Without that setting the
+    context's checkpoint folder is used, then a ``_cartwright`` folder in the session's
+    warehouse location (``spark.sql.warehouse.dir``, shared storage on a cluster). The
+    library never picks a machine-local temporary folder itself.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -46,6 +48,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if warehouse:
+        return warehouse.rstrip("/") + "/_cartwright"
     raise RuntimeError(
         "spark.checkpoint.dir is not set: configure a shared folder for published tables "
         "and checkpoints")
