@@ -306,7 +306,7 @@ def publish_models(spark: SparkSession, root: str, dest: str | None = None) -> D
     Returns the row count of each published table.
     """
     out = _dest(spark, dest, "publish_models")
-    tables = {name: VersionedTable(spark, out, name) for name in MODEL_NAMES}
+    tables = {name: VersionedTable(spark, out, name, view=name) for name in MODEL_NAMES}
     tables["cleaned_customers"].publish(M.cleaned_customers(spark, root))
     tables["cleaned_orders"].publish(M.cleaned_orders(spark, root))
     tables["cleaned_products"].publish(M.cleaned_products(spark, root))

@@ -34,9 +34,11 @@ COMMIT_SCHEMA = T.StructType([
 class VersionedTable:
     """A named table published as whole versions below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, view: str | None = None):
+        """``view``: also register each published version as a session view of that name."""
         self.spark = spark
         self.name = name
+        self.view = view
         self.path = f"{root.rstrip('/')}/{name}"
         self.commits_path = f"{self.path}/_commits"
         self._latest = None
@@ -93,5 +95,6 @@ class VersionedTable:
         commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._latest = Row(**dict(zip(COMMIT_SCHEMA.names, row)))
-        self.spark.read.schema(df.schema).parquet(location).createOrReplaceTempView(self.name)
+        if self.view:
+            self.spark.read.schema(df.schema).parquet(location).createOrReplaceTempView(self.view)
         return version

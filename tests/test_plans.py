@@ -66,6 +66,7 @@ def test_publish_models_builds_final_from_published_tables(spark, sf001, scratch
     final = VersionedTable(spark, scratch, "cleaned_final_result").read()
     direct = models.cleaned_final_result(spark, sf001)
     assert final.exceptAll(direct).isEmpty() and direct.exceptAll(final).isEmpty()
+    assert spark.table("cleaned_final_result").count() == counts["cleaned_final_result"]
 
 
 def test_lookup_join_equals_the_plain_join_and_splits_hot_keys(spark):

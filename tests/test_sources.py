@@ -30,7 +30,7 @@ def test_csv_load_fails_on_a_record_of_the_wrong_type(spark, scratch):
 
 
 def test_versions_are_whole_and_replays_are_no_ops(spark, scratch):
-    table = VersionedTable(spark, scratch, "t")
+    table = VersionedTable(spark, scratch, "t", view="published_t")
     assert table.current_version() is None
     table.publish(spark.range(3))
     old = table.read()
@@ -42,7 +42,7 @@ def test_versions_are_whole_and_replays_are_no_ops(spark, scratch):
     assert table.read().count() == 5
     assert table.publish(spark.range(7), version=5) == 5
     assert table.read().count() == 7
-    assert spark.table("t").count() == 7
+    assert spark.table("published_t").count() == 7
 
 
 def test_empty_versions_read_back_with_their_schema(spark, scratch):
