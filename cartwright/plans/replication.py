@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.text import derive_username
 from cartwright.operators import changes as C
 from cartwright.operators.dedup import first_per_key
+from cartwright.operators.sequences import ordered_neighbours
 from cartwright.plans.source_jobs import repaired_feedback
 from cartwright.sources.tables import read_table
 
@@ -191,22 +192,22 @@ def recent_order_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def status_transitions(snapshot_orders: DataFrame, feed_df: DataFrame) -> DataFrame:
-    """Counts of (status before a change, status it sets) over each order's change chain."""
+    """Counts of (status before a change, status it sets) over each order's change chain.
+
+    The previous change of each change comes from ``ordered_neighbours``, so an order with
+    very many changes is spread over several tasks.
+    """
     changes = C.decode(C.first_deliveries(feed_df), "orders").select("id", "lsn", "op", "status")
-    chain = Window.partitionBy("id").orderBy("lsn")
-    prev_op = F.lag("op").over(chain)
-    prev_status = F.lag("status").over(chain)
-    with_prev = (changes.join(snapshot_orders.select("id", F.col("status").alias("_snap_status")),
-                              "id", "left")
-                        .withColumn("_prev_op", prev_op)
-                        .withColumn("_prev_status", prev_status))
+    chained = ordered_neighbours(changes, ["id"], "lsn", ["op", "status"])
+    with_snapshot = chained.join(
+        snapshot_orders.select("id", F.col("status").alias("_snap_status")), "id", "left")
     from_status = (F.when(F.col("op") == "I", F.lit(None).cast("string"))
                     .when(F.col("_prev_op").isNull(), F.col("_snap_status"))
                     .when(F.col("_prev_op") == "D", F.lit(None).cast("string"))
                     .otherwise(F.col("_prev_status")))
-    return (with_prev.filter(F.col("op").isin("I", "U"))
-                     .groupBy(from_status.alias("from_status"), F.col("status").alias("to_status"))
-                     .agg(F.count(F.lit(1)).alias("transitions")))
+    return (with_snapshot.filter(F.col("op").isin("I", "U"))
+                         .groupBy(from_status.alias("from_status"), F.col("status").alias("to_status"))
+                         .agg(F.count(F.lit(1)).alias("transitions")))
 
 
 def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:

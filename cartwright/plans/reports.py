@@ -18,6 +18,7 @@ from cartwright.functions import cleaning as R
 from cartwright.operators.components import connected_components
 from cartwright.operators.dedup import asc_last, first_per_key
 from cartwright.operators.joins import lookup_join
+from cartwright.operators.sequences import ordered_neighbours
 from cartwright.plans import models as M
 from cartwright.sources.tables import read_table
 
@@ -284,17 +285,18 @@ def version_history(customers_raw: DataFrame) -> DataFrame:
     """Validity intervals of each customer's versions, one per distinct update time.
 
     Rows sharing a time are first reduced to the one that wins under the model's tie order
-    (a partial top-1 before the shuffle); the interval window then sorts each customer's
-    distinct times, spilling to disk for customers with very many versions.
+    (a partial top-1 before the shuffle); positions and next times then come from
+    ``ordered_neighbours``, which cuts a customer with very many versions into pieces
+    instead of sorting all of them in one task.
     """
     timed = customers_raw.filter(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
     per_time = first_per_key(timed, ["customer_id", "updated_at"],
-                               asc_last(*M.CUSTOMER_VERSION_ORDER[1:]))
-    w = Window.partitionBy("customer_id").orderBy("updated_at")
-    nxt = F.lead("updated_at").over(w)
-    return per_time.select(
+                             asc_last(*M.CUSTOMER_VERSION_ORDER[1:]))
+    ordered = ordered_neighbours(per_time, ["customer_id"], "updated_at", ["updated_at"])
+    nxt = F.col("_next_updated_at")
+    return ordered.select(
         "customer_id",
-        F.row_number().over(w).alias("version"),
+        F.col("_pos").cast("int").alias("version"),
         F.col("updated_at").alias("valid_from"),
         nxt.alias("valid_to"),
         nxt.isNull().alias("is_current"),

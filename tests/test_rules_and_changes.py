@@ -1,6 +1,7 @@
 from datetime import datetime
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartwright.functions import cleaning as R
@@ -9,6 +10,7 @@ from cartwright.functions.text import derive_username, is_blank
 from cartwright.operators import changes as C
 from cartwright.operators import quality
 from cartwright.operators.dedup import asc_last, first_per_key, lowest_per_key
+from cartwright.operators.sequences import ordered_neighbours
 
 
 def one(spark, expr, value, kind="string"):
@@ -129,3 +131,18 @@ def test_upsert_equals_a_full_repick_including_null_keys(spark):
     for limit in (0, 100):
         got = C.upsert(state, batch, ["k"], pick, broadcast_limit=limit)
         assert sorted(got.collect(), key=str) == sorted(full.collect(), key=str)
+
+
+def test_ordered_neighbours_equal_per_key_windows_with_a_hot_key(spark):
+    # Made-up rows: key 1 holds most rows and spans several partitions; null is one key.
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1)).when(F.col("id") % 10 == 7, F.lit(None))
+         .otherwise(F.col("id") % 37).alias("k"),
+        F.col("id").alias("t"), (F.col("id") * 3).alias("v"))
+    got = ordered_neighbours(df, ["k"], "t", ["t", "v"], partitions=6)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("*", F.row_number().over(w).alias("_pos"),
+                     F.lag("t").over(w).alias("_prev_t"), F.lead("t").over(w).alias("_next_t"),
+                     F.lag("v").over(w).alias("_prev_v"), F.lead("v").over(w).alias("_next_v"))
+    got = got.select(*want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
