@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.session import ensure_checkpoint_dir
+from cartwright.operators.joins import lookup_join
 
 MAX_ROUNDS = 200
 
@@ -31,7 +32,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    return (both.join(smallest, "src")
+    return (lookup_join(both, smallest, "src", how="inner")
                 .filter(F.col("dst") > F.col("src"))
                 .select(F.col("dst").alias("src"), "m")
                 .withColumnRenamed("m", "dst")
@@ -41,7 +42,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("src").agg(F.min("dst").alias("m"))
-    spokes = (edges.join(smallest, "src")
+    spokes = (lookup_join(edges, smallest, "src", how="inner")
                    .filter(F.col("dst") != F.col("m"))
                    .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
     hubs = smallest.select("src", F.col("m").alias("dst"))
@@ -50,7 +51,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when no edge points to a node that itself points elsewhere."""
-    return edges.select(F.col("dst").alias("src")).join(edges.select("src"), "src", "left_semi").isEmpty()
+    targets = edges.select(F.col("dst").alias("src")).distinct()
+    return targets.join(edges.select("src"), "src", "left_semi").isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:

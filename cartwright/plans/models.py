@@ -9,11 +9,12 @@
 
 Plan shape: the two deduplications each shuffle once on their key, with a partial top-1
 before the exchange; products need no shuffle. The final joins are left joins on the order
-side. The customer join splits off the customers with the most orders (``lookup_join``):
-their few dimension rows are broadcast, so an account holding a large share of all orders
-does not land in one task. The product catalog does not grow with orders; Spark broadcasts
-it when its measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and sort-merge
-joins it otherwise.
+side, and both split off the keys with the most orders (``lookup_join``): the few dimension
+rows of the busiest customers and products are broadcast, so an account or product holding
+a large share of all orders does not land in one task. The rest of each dimension is joined
+as Spark chooses: broadcast when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` (the product catalog does not grow with orders),
+sort-merge otherwise.
 """
 
 from __future__ import annotations
@@ -98,8 +99,8 @@ def final_result(orders: DataFrame, customers: DataFrame, products: DataFrame,
     """
     countries = customers.select("customer_id", F.col("cleaned_country_code").alias("_country"))
     categories = products.select("product_id", F.col("cleaned_category").alias("_category"))
-    joined = (lookup_join(orders, countries, "customer_id", key_source=key_source)
-              .join(categories, "product_id", "left"))
+    joined = lookup_join(lookup_join(orders, countries, "customer_id", key_source=key_source),
+                         categories, "product_id", key_source=key_source)
     return joined.select(
         "order_id", "customer_id", "product_id",
         F.col("cleaned_amount").alias("amount"),

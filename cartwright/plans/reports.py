@@ -137,7 +137,7 @@ def unknown_dimensions(orders: DataFrame, customers: DataFrame, products: DataFr
                             F.col("cleaned_category").alias("_category"))
     custs = customers.select("customer_id", F.lit(True).alias("_c_hit"),
                              F.col("cleaned_country_code").alias("_country"))
-    joined = lookup_join(orders, custs, "customer_id").join(prods, "product_id", "left")
+    joined = lookup_join(lookup_join(orders, custs, "customer_id"), prods, "product_id")
     p_hit, c_hit = F.col("_p_hit").isNotNull(), F.col("_c_hit").isNotNull()
     unknown_cat, unknown_cty = F.col("_category").isNull(), F.col("_country").isNull()
 
@@ -166,7 +166,7 @@ def unknown_dimension_share(spark: SparkSession, root: str) -> DataFrame:
 def discontinued_orders(final: DataFrame, products: DataFrame) -> DataFrame:
     discontinued = (products.filter(F.col("product_status") == R.DISCONTINUED)
                             .select("product_id", "cleaned_product_name"))
-    return (final.join(discontinued, "product_id", "inner")
+    return (lookup_join(final, discontinued, "product_id", how="inner")
                  .groupBy("product_id", "cleaned_product_name")
                  .agg(F.count(F.lit(1)).alias("orders"), _usd_sum(),
                       F.min("created_at").alias("first_order"),
@@ -592,7 +592,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
                      .select("customer_id",
                              F.coalesce("component", "customer_id").alias("cluster_id")))
     sizes = labelled.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labelled.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
+    return (lookup_join(labelled, sizes, "cluster_id", how="inner")
+            .select("customer_id", "cluster_id", "cluster_size"))
 
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:

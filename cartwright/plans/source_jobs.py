@@ -203,8 +203,8 @@ def quarantined_rows(customers: DataFrame, orders: DataFrame, feedback: DataFram
     accepted_order = order_ok.select(F.col("id").alias("order_id"), F.lit(True).alias("_ok"))
     first_per_order = (feedback.filter(F.col("order_id").isNotNull())
                                .groupBy("order_id").agg(F.min("id").alias("_kept")))
-    feedback_k = (feedback.join(accepted_order, "order_id", "left")
-                          .join(first_per_order, "order_id", "left"))
+    feedback_k = lookup_join(lookup_join(feedback, accepted_order, "order_id"),
+                             first_per_order, "order_id")
     feedback_checks = {
         "duplicate_order": F.col("order_id").isNotNull() & (F.col("id") > F.col("_kept")),
         "orphan": F.col("order_id").isNotNull() & F.col("_ok").isNull(),
