@@ -2,14 +2,15 @@
 
 A lookup join attaches to each fact row the one dimension row with its key. With a hash or
 sort-merge join every row of a key goes to one task, so a key holding a third of the facts
-makes one task do a third of the work. ``lookup_join`` splits the keys instead:
+makes one task do a third of the work. ``lookup_join`` first counts rows per key on the key
+column alone (aggregated on the map side) and keeps at most ``hot_keys`` keys whose count
+exceeds ``hot_rows``, the rows one task handles comfortably. That list (a few values, so a
+proven bound) decides the plan:
 
-* the ``hot_keys`` keys with the most fact rows are found with an exact grouped count
-  (aggregated on the map side) and a top-k, so at most ``hot_keys`` rows reach the driver
-  plan;
-* their dimension rows (at most one per key, so at most ``hot_keys`` rows: a proven bound)
-  are broadcast, and the hot facts join them where they are, with no shuffle;
-* all other facts take the ordinary shuffle join, where no key is large any more.
+* no hot key: the plain join, which Spark plans as it sees fit;
+* hot keys: their dimension rows (at most one per key) are broadcast and the hot facts join
+  them where they are, with no shuffle, while all other facts take the ordinary join, in
+  which no key is large any more.
 
 Null keys never match, as in a plain equi-join, and stay on the ordinary side.
 """
@@ -20,32 +21,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEYS = 64
+HOT_ROWS = 1_000_000
 
 
-def hot_key_values(facts: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
-    """The ``hot_keys`` non-null keys with the most rows (ties by key), at most that many rows."""
-    return (facts.filter(F.col(key).isNotNull())
-                 .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-                 .orderBy(F.col("_rows").desc(), F.col(key).asc())
-                 .limit(hot_keys)
-                 .select(key))
+def hot_key_list(source: DataFrame, key: str, hot_keys: int | None = None,
+                 hot_rows: int | None = None) -> list:
+    """Up to ``hot_keys`` non-null keys holding at least ``hot_rows`` rows, busiest first.
+
+    Unset limits take the module's ``HOT_KEYS`` and ``HOT_ROWS`` at call time.
+    """
+    hot_keys = HOT_KEYS if hot_keys is None else hot_keys
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    rows = (source.select(key).filter(F.col(key).isNotNull())
+                  .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+                  .filter(F.col("_rows") >= hot_rows)
+                  .orderBy(F.col("_rows").desc(), F.col(key).asc())
+                  .limit(hot_keys)
+                  .collect())
+    return [row[key] for row in rows]
 
 
 def lookup_join(facts: DataFrame, dims: DataFrame, key: str, how: str = "left",
-                hot_keys: int = HOT_KEYS, key_source: DataFrame | None = None) -> DataFrame:
+                hot_keys: int | None = None, hot_rows: int | None = None,
+                key_source: DataFrame | None = None) -> DataFrame:
     """``facts.join(dims, key, how)`` for ``dims`` unique per key, with hot keys split off.
 
     ``how`` is 'left' or 'inner'. The result has the rows and columns of the plain join for
     any choice of hot keys; ``key_source`` (a cheaper DataFrame with the same key column,
-    such as the raw table the facts come from) only decides which keys take the broadcast
-    side, and defaults to the facts.
+    such as the raw table the facts come from) is where keys are counted, and defaults to
+    the facts. Counting runs one small job when the join is built.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how}")
-    source = facts if key_source is None else key_source
-    hot = F.broadcast(hot_key_values(source.select(key), key, hot_keys))
-    hot_dims = F.broadcast(dims.join(hot, key, "left_semi"))
-    hot_facts = facts.join(hot, key, "left_semi")
-    cold_facts = facts.join(hot, key, "left_anti")
-    return (hot_facts.join(hot_dims, key, how)
-                     .unionByName(cold_facts.join(dims, key, how)))
+    hot = hot_key_list(facts if key_source is None else key_source, key, hot_keys, hot_rows)
+    if not hot:
+        return facts.join(dims, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_dims = F.broadcast(dims.filter(is_hot))
+    hot_part = facts.filter(is_hot).join(hot_dims, key, how)
+    cold_part = facts.filter(~is_hot | F.col(key).isNull()).join(dims, key, how)
+    return hot_part.unionByName(cold_part)

@@ -3,9 +3,11 @@ and jobs whose invariants depend on what they publish."""
 
 from pyspark.sql import functions as F
 
+from cartwright.operators import joins
 from cartwright.operators.joins import lookup_join
 from cartwright.plans import audits, models, reports, source_jobs
 from cartwright.sources.versioned import VersionedTable
+from tests.compare import assert_same_rows, duckdb_over
 
 
 def plan_of(df) -> str:
@@ -21,14 +23,11 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_models_broadcast_only_bounded_hot_keys(spark, sf001):
+def test_models_force_no_broadcast_below_the_hot_key_budget(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        df = models.cleaned_final_result(spark, sf001)
-        plan = plan_of(df)
-        assert "SortMergeJoin" in plan
-        # Every broadcast holds either the top-k hot keys or their (at most k) dimension rows.
-        assert plan.count("BroadcastExchange") <= 3 * plan.count("TakeOrderedAndProject")
+        plan = plan_of(models.cleaned_final_result(spark, sf001))
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for job in (models.cleaned_customers, models.cleaned_orders, models.cleaned_final_result,
@@ -76,8 +75,22 @@ def test_lookup_join_equals_the_plain_join_and_splits_hot_keys(spark):
          .otherwise(F.col("id") % 500).alias("k"), F.col("id").alias("v"))
     dims = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
     for how in ("left", "inner"):
-        split = lookup_join(facts, dims, "k", how, hot_keys=4)
-        plain = facts.join(dims, "k", how)
-        assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
-    plan = plan_of(lookup_join(facts, dims, "k", "left", hot_keys=4))
-    assert "BroadcastHashJoin" in plan and "TakeOrderedAndProject" in plan
+        for hot_rows in (1, 100, 10_000):
+            split = lookup_join(facts, dims, "k", how, hot_keys=4, hot_rows=hot_rows)
+            plain = facts.join(dims, "k", how)
+            assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split_plan = plan_of(lookup_join(facts, dims, "k", "left", hot_keys=4, hot_rows=100))
+        plain_plan = plan_of(lookup_join(facts, dims, "k", "left", hot_keys=4, hot_rows=10_000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in split_plan and "SortMergeJoin" in split_plan
+    assert "BroadcastHashJoin" not in plain_plan
+
+
+def test_final_model_is_unchanged_when_hot_keys_are_split(spark, sf001, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 50)
+    df = models.cleaned_final_result(spark, sf001)
+    assert "BroadcastHashJoin" in plan_of(df)
+    assert_same_rows(df, duckdb_over(sf001), models.CLEANED_FINAL_RESULT_SQL)
