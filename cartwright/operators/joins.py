@@ -28,10 +28,15 @@ def hot_key_list(source: DataFrame, key: str, hot_keys: int | None = None,
                  hot_rows: int | None = None) -> list:
     """Up to ``hot_keys`` non-null keys holding at least ``hot_rows`` rows, busiest first.
 
-    Unset limits take the module's ``HOT_KEYS`` and ``HOT_ROWS`` at call time.
+    Unset limits come from the session settings ``spark.cartwright.hotKeys`` and
+    ``spark.cartwright.hotKeyRows`` when present, else the module's ``HOT_KEYS`` and
+    ``HOT_ROWS`` at call time.
     """
-    hot_keys = HOT_KEYS if hot_keys is None else hot_keys
-    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    conf = source.sparkSession.conf
+    if hot_keys is None:
+        hot_keys = int(conf.get("spark.cartwright.hotKeys", None) or HOT_KEYS)
+    if hot_rows is None:
+        hot_rows = int(conf.get("spark.cartwright.hotKeyRows", None) or HOT_ROWS)
     rows = (source.select(key).filter(F.col(key).isNotNull())
                   .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
                   .filter(F.col("_rows") >= hot_rows)
