@@ -101,7 +101,7 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str] =
 BROADCAST_KEY_LIMIT = 2_000_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])
@@ -123,7 +123,7 @@ def upsert(state: DataFrame, batch: DataFrame, keys: Sequence[str],
     touched = batch.select(*keys).distinct()
     if touched.count() <= broadcast_limit:
         touched = F.broadcast(touched)
-    untouched = state.join(touched, _null_safe_on(state, touched, keys), "left_anti")
-    old = state.join(touched, _null_safe_on(state, touched, keys), "left_semi")
+    untouched = state.join(touched, null_safe_on(state, touched, keys), "left_anti")
+    old = state.join(touched, null_safe_on(state, touched, keys), "left_semi")
     contenders = old.unionByName(batch, allowMissingColumns=True)
     return untouched.unionByName(pick(contenders), allowMissingColumns=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators.changes import upsert
+from cartwright.operators.changes import BROADCAST_KEY_LIMIT, null_safe_on, upsert
 from cartwright.operators.dedup import asc_last, first_per_key, lowest_per_key
 from cartwright.plans import models as M
 from cartwright.plans.source_jobs import FEEDBACK_COLUMNS
@@ -102,9 +102,11 @@ def _tagged(stream: DataFrame, source: str, columns: list[str]) -> DataFrame:
 class FinalResultSink:
     """``foreachBatch`` handler for a stream carrying both order and customer rows.
 
-    Each batch updates the kept order rows and kept customer versions, then republishes the
-    final table from both and the product catalog, so an order shows its country as soon as
-    its customer arrives and follows the customer's newest version.
+    Each batch updates the kept order rows and kept customer versions (re-picking only the
+    batch's keys), then rebuilds only the final rows it can change: orders in the batch and
+    orders of customers in the batch. Other final rows are copied through. So an order
+    shows its country as soon as its customer arrives and follows the customer's newest
+    version, while the joins per batch cover the affected orders only.
     """
 
     def __init__(self, spark: SparkSession, dest: str, products: DataFrame):
@@ -128,17 +130,41 @@ class FinalResultSink:
                        .select(*[F.col(f.name) for f in ORDERS_RAW]))
         customers = (batch.filter(F.col("_source") == "customers")
                           .select(*[F.col(_CUSTOMER_PREFIX + f.name).alias(f.name) for f in CUSTOMERS_RAW]))
-        kept_orders = (M.earliest_order_rows(orders) if not self.orders.exists() else
+        first = not self.output.exists()
+        kept_orders = (M.earliest_order_rows(orders) if first else
                        upsert(self.orders.read(), orders, ["order_id"], M.earliest_order_rows))
         kept_customers = (M.latest_customer_versions(customers) if not self.customers.exists() else
                           upsert(self.customers.read(), customers, ["customer_id"],
                                  M.latest_customer_versions))
-        final = M.final_result(M.clean_order_columns(kept_orders),
-                               M.clean_customer_columns(kept_customers), self.products)
+        if first:
+            final = M.final_result(M.clean_order_columns(kept_orders),
+                                   M.clean_customer_columns(kept_customers), self.products)
+        else:
+            final = self._changed_final(kept_orders, kept_customers, orders, customers)
         self.output.publish(final, version=batch_id)
         self.orders.publish(kept_orders, version=batch_id)
         self.customers.publish(kept_customers, version=batch_id)
 
+    def _changed_final(self, kept_orders, kept_customers, orders, customers) -> DataFrame:
+        order_ids = orders.select("order_id").distinct()
+        customer_ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+        if order_ids.count() <= BROADCAST_KEY_LIMIT:
+            order_ids = F.broadcast(order_ids)
+        if customer_ids.count() <= BROADCAST_KEY_LIMIT:
+            customer_ids = F.broadcast(customer_ids)
+        affected = (kept_orders.join(order_ids, null_safe_on(kept_orders, order_ids, ["order_id"]),
+                                     "left_semi")
+                    .unionByName(kept_orders.join(customer_ids, "customer_id", "left_semi"))
+                    .distinct())
+        affected_customers = kept_customers.join(
+            affected.select("customer_id").distinct(), "customer_id", "left_semi")
+        rebuilt = M.final_result(M.clean_order_columns(affected),
+                                 M.clean_customer_columns(affected_customers), self.products)
+        previous = self.output.read()
+        keys = affected.select("order_id").distinct()
+        kept = previous.join(keys, null_safe_on(previous, keys, ["order_id"]), "left_anti")
+        return kept.unionByName(rebuilt)
+
 
 def stream_final_result(spark: SparkSession, root: str, dest: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:

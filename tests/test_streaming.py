@@ -117,3 +117,16 @@ def test_final_result_stream_sees_late_customers(spark, small, tmp_path):
     append_slices(customers[1:], root, "customers_raw")
     got = SM.stream_final_result(spark, root, dest=dest, max_files_per_trigger=1)
     assert same(got, M.cleaned_final_result(spark, small))
+
+
+def test_final_result_stream_with_interleaved_arrivals(spark, small, tmp_path):
+    root = str(tmp_path / "in")
+    copy_tables(spark, small, root, ["products_raw"])
+    orders = stage(spark, small, root, "orders_raw", 3, seed=11)
+    customers = stage(spark, small, root, "customers_raw", 3, seed=13)
+    dest = str(tmp_path / "out")
+    for i in range(3):
+        append_slices([customers[2 - i]], root, "customers_raw")
+        append_slices([orders[i]], root, "orders_raw")
+        got = SM.stream_final_result(spark, root, dest=dest, max_files_per_trigger=1)
+    assert same(got, M.cleaned_final_result(spark, small))
