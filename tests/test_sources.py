@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cartwright.sources.csv_exports import read_csv_export, write_csv_export
 from cartwright.sources.versioned import VersionedTable
