@@ -1,5 +1,7 @@
 """Streams end equal to the batch results for any batching, and resume after a stop."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -130,3 +132,26 @@ def test_final_result_stream_with_interleaved_arrivals(spark, small, tmp_path):
         append_slices([orders[i]], root, "orders_raw")
         got = SM.stream_final_result(spark, root, dest=dest, max_files_per_trigger=1)
     assert same(got, M.cleaned_final_result(spark, small))
+
+
+def test_replica_sink_adds_new_fields_and_ignores_replayed_batches(spark, tmp_path):
+    # Made-up change rows for the test; the second batch brings a field never seen before.
+    def feed(rows):
+        return spark.createDataFrame(
+            [(lsn, 1, datetime(2025, 8, 1), "customers", op, payload, batch)
+             for lsn, op, payload, batch in rows],
+            "lsn bigint, tx_id bigint, committed_at timestamp_ntz, table_name string, op string, "
+            "payload string, batch_no int")
+
+    snapshot = spark.createDataFrame([(1, "Ann", "Lee", "ann@x.test", None)],
+                                     "id bigint, first_name string, last_name string, email string, address string")
+    sink = SR.ReplicaSink(spark, str(tmp_path), ("customers",))
+    sink.load_snapshot("customers", snapshot)
+    sink(feed([(10, "I", '{"id": 2, "first_name": "Bo", "email": "bo@x.test"}', 0)]), 0)
+    second = feed([(11, "U", '{"id": 2, "first_name": "Bo", "email": "bo@y.test", "tier": "gold"}', 1)])
+    sink(second, 1)
+    sink(feed([(12, "D", '{"id": 2}', 1)]), 1)
+    live = {r.id: r.asDict() for r in sink.live("customers").collect()}
+    assert set(live) == {1, 2}
+    assert live[2]["email"] == "bo@y.test" and live[2]["tier"] == "gold"
+    assert live[1]["tier"] is None and live[1]["email"] == "ann@x.test"
