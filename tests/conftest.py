@@ -30,8 +30,8 @@ def spark() -> SparkSession:
     conf = {"spark.sql.shuffle.partitions": "8"}
     session = build_session("cartwright-tests", master="local[*]", conf=conf)
     # Tests own their shared folder only when the session does not name one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
