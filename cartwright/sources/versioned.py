@@ -98,3 +98,11 @@ class VersionedTable:
         if self.view:
             self.spark.read.schema(df.schema).parquet(location).createOrReplaceTempView(self.view)
         return version
+
+    def append(self, rows: DataFrame) -> int:
+        """Publish a new version holding the current rows plus ``rows`` (matched by name).
+
+        Columns missing on either side are null, so an append may add columns.
+        """
+        combined = rows if not self.exists() else self.read().unionByName(rows, allowMissingColumns=True)
+        return self.publish(combined)

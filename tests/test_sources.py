@@ -48,3 +48,12 @@ def test_empty_versions_read_back_with_their_schema(spark, scratch):
     table = VersionedTable(spark, scratch, "empty")
     table.publish(spark.createDataFrame([], "a bigint, b string"))
     assert table.read().columns == ["a", "b"] and table.read().count() == 0
+
+
+def test_append_publishes_old_and_new_rows_together(spark, scratch):
+    table = VersionedTable(spark, scratch, "events")
+    table.append(spark.createDataFrame([(1, "a")], "id bigint, kind string"))
+    table.append(spark.createDataFrame([(2, "b", None), (3, None, "x")], "id bigint, kind string, note string"))
+    rows = sorted(table.read().collect())
+    assert [tuple(r) for r in rows] == [(1, "a", None), (2, "b", None), (3, None, "x")]
+    assert table.current_version() == 1
