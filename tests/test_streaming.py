@@ -145,7 +145,9 @@ def test_replica_sink_adds_new_fields_and_ignores_replayed_batches(spark, tmp_pa
 
     snapshot = spark.createDataFrame([(1, "Ann", "Lee", "ann@x.test", None)],
                                      "id bigint, first_name string, last_name string, email string, address string")
-    sink = SR.ReplicaSink(spark, str(tmp_path), ("customers",))
+    stamp_at = datetime(2025, 8, 2, 3, 4, 5)
+    sink = SR.ReplicaSink(spark, str(tmp_path), ("customers",),
+                          stamp=lambda: F.lit(stamp_at).cast("timestamp_ntz"))
     sink.load_snapshot("customers", snapshot)
     sink(feed([(10, "I", '{"id": 2, "first_name": "Bo", "email": "bo@x.test"}', 0)]), 0)
     second = feed([(11, "U", '{"id": 2, "first_name": "Bo", "email": "bo@y.test", "tier": "gold"}', 1)])
@@ -155,3 +157,4 @@ def test_replica_sink_adds_new_fields_and_ignores_replayed_batches(spark, tmp_pa
     assert set(live) == {1, 2}
     assert live[2]["email"] == "bo@y.test" and live[2]["tier"] == "gold"
     assert live[1]["tier"] is None and live[1]["email"] == "ann@x.test"
+    assert {row["_ingested_at"] for row in live.values()} == {stamp_at}
