@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "quarantine_source_rows": source_jobs.quarantine_source_rows,
     "snapshot_raw_tables": source_jobs.snapshot_raw_tables,
     "feedback_sentiment_classifier": sentiment.feedback_sentiment_classifier,
+    "sentiment_by_order_status": sentiment.sentiment_by_order_status,
     # Change feed, batch.
     "customer_count": replication.customer_count,
     "replica_tombstones": replication.replica_tombstones,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.text import is_blank
 from cartwright.plans.source_jobs import repaired_feedback
 from cartwright.session import new_run_dir
+from cartwright.sources.tables import read_table
 
 # Rating to sentiment label.
 NEGATIVE, NEUTRAL, POSITIVE = "negative", "neutral", "positive"
@@ -75,3 +76,33 @@ def feedback_sentiment_classifier(spark: SparkSession, root: str, dest: str | No
     model = train_sentiment(rows.filter(~is_held_out()))
     model.write().overwrite().save(f"{dest or new_run_dir(spark, 'feedback_sentiment')}/model")
     return predict_sentiment(model, rows.filter(is_held_out())).select("id", "label", "predicted")
+
+
+def sentiment_by_status(feedback: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order status: scored feedback, the share of each predicted sentiment, and the share
+    whose comment tone disagrees with its rating.
+
+    The model is trained on the rows not held out, as in the classifier, and scores every
+    labelled row; the status comes from the order each feedback row belongs to.
+    """
+    rows = labelled_feedback(feedback).cache()
+    model = train_sentiment(rows.filter(~is_held_out()))
+    scored = predict_sentiment(model, rows).select("id", "label", "predicted")
+    statuses = orders.select(F.col("id").alias("order_id"), "status")
+    with_status = (scored.join(feedback.select("id", "order_id"), "id")
+                         .join(statuses, "order_id", "inner"))
+
+    def share(cond):
+        return F.avg(F.when(cond, 1.0).otherwise(0.0))
+
+    return (with_status.groupBy("status")
+                       .agg(F.count(F.lit(1)).alias("feedbacks"),
+                            share(F.col("predicted") == NEGATIVE).alias("negative_share"),
+                            share(F.col("predicted") == NEUTRAL).alias("neutral_share"),
+                            share(F.col("predicted") == POSITIVE).alias("positive_share"),
+                            share(F.col("predicted") != F.col("label")).alias("disagreement_share")))
+
+
+def sentiment_by_order_status(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted feedback sentiment per order status, next to how often it contradicts the rating."""
+    return sentiment_by_status(repaired_feedback(spark, root), read_table(spark, root, "src_orders"))

@@ -86,3 +86,16 @@ def test_identity_clusters_unchanged_when_busy_values_are_split(spark, sf001, mo
     got = {r.customer_id: (r.cluster_id, r.cluster_size)
            for r in P.customer_identity_clusters(spark, sf001).collect()}
     assert got == expected
+
+
+def test_sentiment_by_status_covers_every_scored_row(spark, sf001):
+    rows = S.sentiment_by_order_status(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert abs(r.negative_share + r.neutral_share + r.positive_share - 1.0) < 1e-9
+        assert 0.0 <= r.disagreement_share <= 0.5
+    labelled = S.labelled_feedback(S.repaired_feedback(spark, sf001))
+    orders = spark.read.parquet(f"{sf001}/src_orders.parquet").select(F.col("id").alias("order_id"))
+    expected = (labelled.join(S.repaired_feedback(spark, sf001).select("id", "order_id"), "id")
+                        .join(orders, "order_id").count())
+    assert sum(r.feedbacks for r in rows) == expected
