@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "approx_usd_quantiles": reports.approx_usd_quantiles,
     "customer_identity_clusters": reports.customer_identity_clusters,
     "country_code_coverage": reports.country_code_coverage,
+    "customer_lifetime_value": reports.customer_lifetime_value,
     # Load audits.
     "primary_key_violations": audits.primary_key_violations,
     "feedback_unique_violations": audits.feedback_unique_violations,

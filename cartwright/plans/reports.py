@@ -630,3 +630,45 @@ SELECT cleaned_country_code, count(*) AS customers,
 FROM cleaned_customers LEFT JOIN known ON known.code = cleaned_country_code
 GROUP BY cleaned_country_code
 """
+
+
+def lifetime_value(final: DataFrame) -> DataFrame:
+    """Per customer and month since their first order: orders, dollar value, running total.
+
+    The first order month is an aggregate per customer, attached with ``lookup_join`` (a
+    customer holding many orders is split off); the running total is a window per customer
+    over at most one row per month, so its size follows the calendar, not the orders.
+    """
+    dated = (final.filter(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+                  .select("customer_id", "amount_in_usd",
+                          F.trunc(F.to_date("created_at"), "month").alias("_month")))
+    first = dated.groupBy("customer_id").agg(F.min("_month").alias("_first_month"))
+    offset = F.months_between("_month", "_first_month").cast("int")
+    per_month = (lookup_join(dated, first, "customer_id", how="inner")
+                 .groupBy("customer_id", offset.alias("months_since_first"))
+                 .agg(F.count(F.lit(1)).alias("orders"), _usd_sum()))
+    running = (Window.partitionBy("customer_id").orderBy("months_since_first")
+                     .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_month.withColumn("cumulative_usd",
+                                F.sum("amount_in_usd").over(running).cast(MONEY_SUM))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's dollar value by month since their first order, with a running total."""
+    return lifetime_value(M.cleaned_final_result(spark, root))
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = MODELS_SQL + """
+, dated AS (
+  SELECT customer_id, amount_in_usd, CAST(date_trunc('month', created_at) AS DATE) AS m
+  FROM cleaned_final_result WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+first AS (SELECT customer_id, min(m) AS f FROM dated GROUP BY customer_id),
+per AS (
+  SELECT d.customer_id, CAST(date_diff('month', first.f, d.m) AS INTEGER) AS months_since_first,
+         count(*) AS orders, CAST(sum(d.amount_in_usd) AS DECIMAL(28,6)) AS amount_in_usd
+  FROM dated d JOIN first USING (customer_id) GROUP BY 1, 2)
+SELECT *, CAST(sum(amount_in_usd) OVER (PARTITION BY customer_id ORDER BY months_since_first
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS DECIMAL(28,6)) AS cumulative_usd
+FROM per
+"""
