@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "customer_identity_clusters": reports.customer_identity_clusters,
     "country_code_coverage": reports.country_code_coverage,
     "customer_lifetime_value": reports.customer_lifetime_value,
+    "repeat_purchase_rate": reports.repeat_purchase_rate,
     # Load audits.
     "primary_key_violations": audits.primary_key_violations,
     "feedback_unique_violations": audits.feedback_unique_violations,

@@ -672,3 +672,51 @@ SELECT *, CAST(sum(amount_in_usd) OVER (PARTITION BY customer_id ORDER BY months
                AS DECIMAL(28,6)) AS cumulative_usd
 FROM per
 """
+
+
+REPEAT_WINDOWS_DAYS = (30, 60, 90)
+
+
+def repeat_purchases(final: DataFrame) -> DataFrame:
+    """Per month of first order: customers, and the share ordering again within 30/60/90 days.
+
+    A customer's first and second order times are two aggregates (the second over orders
+    after the first, attached with ``lookup_join``), so no customer's orders are ever sorted
+    in one task.
+    """
+    timed = (final.filter(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull())
+                  .select("customer_id", "created_at"))
+    first = timed.groupBy("customer_id").agg(F.min("created_at").alias("_first"))
+    second = (lookup_join(timed, first, "customer_id", how="inner")
+              .filter(F.col("created_at") > F.col("_first"))
+              .groupBy("customer_id").agg(F.min("created_at").alias("_second")))
+    gap_days = F.timestamp_diff("SECOND", F.col("_first"), F.col("_second")) / 86400.0
+    per_customer = first.join(second, "customer_id", "left")
+
+    def within(days):
+        return F.avg(F.when(gap_days <= days, 1.0).otherwise(0.0)).alias(f"repeat_{days}d")
+
+    return (per_customer.groupBy(F.trunc(F.to_date("_first"), "month").alias("first_month"))
+                        .agg(F.count(F.lit(1)).alias("customers"),
+                             *[within(d) for d in REPEAT_WINDOWS_DAYS]))
+
+
+def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-order cohort that orders again within 30, 60 and 90 days."""
+    return repeat_purchases(M.cleaned_final_result(spark, root))
+
+
+REPEAT_PURCHASE_RATE_SQL = MODELS_SQL + """
+, timed AS (SELECT customer_id, created_at FROM cleaned_final_result
+            WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+first AS (SELECT customer_id, min(created_at) AS f FROM timed GROUP BY customer_id),
+second AS (SELECT t.customer_id, min(t.created_at) AS s FROM timed t JOIN first USING (customer_id)
+           WHERE t.created_at > first.f GROUP BY t.customer_id),
+per AS (SELECT first.customer_id, f, s, epoch(s - f) / 86400.0 AS gap
+        FROM first LEFT JOIN second USING (customer_id))
+SELECT CAST(date_trunc('month', f) AS DATE) AS first_month, count(*) AS customers,
+       avg(CASE WHEN gap <= 30 THEN 1.0 ELSE 0.0 END) AS repeat_30d,
+       avg(CASE WHEN gap <= 60 THEN 1.0 ELSE 0.0 END) AS repeat_60d,
+       avg(CASE WHEN gap <= 90 THEN 1.0 ELSE 0.0 END) AS repeat_90d
+FROM per GROUP BY 1
+"""
