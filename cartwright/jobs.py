@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "country_code_coverage": reports.country_code_coverage,
     "customer_lifetime_value": reports.customer_lifetime_value,
     "repeat_purchase_rate": reports.repeat_purchase_rate,
+    "order_value_bands": reports.order_value_bands,
     # Load audits.
     "primary_key_violations": audits.primary_key_violations,
     "feedback_unique_violations": audits.feedback_unique_violations,

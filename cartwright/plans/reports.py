@@ -720,3 +720,46 @@ SELECT CAST(date_trunc('month', f) AS DATE) AS first_month, count(*) AS customer
        avg(CASE WHEN gap <= 90 THEN 1.0 ELSE 0.0 END) AS repeat_90d
 FROM per GROUP BY 1
 """
+
+
+# Lower edges (US dollars) of the order-value bands; each band runs to the next edge.
+VALUE_BAND_EDGES = (0, 10, 50, 100, 500, 1000)
+
+
+def value_bands(final: DataFrame, edges: tuple = VALUE_BAND_EDGES) -> DataFrame:
+    """Orders and dollar value per customer country and band of order value.
+
+    The band of each order is one native expression (no lookup table), so the report is a
+    single grouped aggregate.
+    """
+    value = F.col("amount_in_usd")
+    low = None
+    high = None
+    for i, edge in enumerate(edges):
+        nxt = edges[i + 1] if i + 1 < len(edges) else None
+        cond = value >= edge if nxt is None else (value >= edge) & (value < nxt)
+        lo, hi = F.lit(edge).cast("decimal(18,6)"), F.lit(nxt).cast("decimal(18,6)")
+        low = F.when(cond, lo) if low is None else low.when(cond, lo)
+        high = F.when(cond, hi) if high is None else high.when(cond, hi)
+    return (final.groupBy("country", low.alias("band_low"), high.alias("band_high"))
+                 .agg(F.count(F.lit(1)).alias("orders"), _usd_sum()))
+
+
+def order_value_bands(spark: SparkSession, root: str) -> DataFrame:
+    """How orders spread over value bands in each customer country."""
+    return value_bands(M.cleaned_final_result(spark, root))
+
+
+ORDER_VALUE_BANDS_SQL = MODELS_SQL + """
+, banded AS (
+  SELECT country, amount_in_usd,
+         CASE WHEN amount_in_usd >= 1000 THEN 1000 WHEN amount_in_usd >= 500 THEN 500
+              WHEN amount_in_usd >= 100 THEN 100 WHEN amount_in_usd >= 50 THEN 50
+              WHEN amount_in_usd >= 10 THEN 10 WHEN amount_in_usd >= 0 THEN 0 END AS lo
+  FROM cleaned_final_result)
+SELECT country, CAST(lo AS DECIMAL(18,6)) AS band_low,
+       CAST(CASE lo WHEN 0 THEN 10 WHEN 10 THEN 50 WHEN 50 THEN 100 WHEN 100 THEN 500
+                    WHEN 500 THEN 1000 END AS DECIMAL(18,6)) AS band_high,
+       count(*) AS orders, CAST(sum(amount_in_usd) AS DECIMAL(28,6)) AS amount_in_usd
+FROM banded GROUP BY 1, 2, 3
+"""

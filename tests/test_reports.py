@@ -12,7 +12,7 @@ EXACT = [
     "contact_quality_by_country", "email_domain_counts", "customers_without_orders",
     "duplicate_email_groups", "product_status_by_category", "amount_cleaning_audit",
     "customer_version_history", "order_revision_audit", "country_code_coverage",
-    "customer_lifetime_value", "repeat_purchase_rate",
+    "customer_lifetime_value", "repeat_purchase_rate", "order_value_bands",
 ]
 
 
