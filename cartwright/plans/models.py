@@ -9,12 +9,12 @@
 
 Plan shape: the two deduplications each shuffle once on their key, with a partial top-1
 before the exchange; products need no shuffle. The final joins are left joins on the order
-side, and both split off the keys with the most orders (``lookup_join``): the few dimension
-rows of the busiest customers and products are broadcast, so an account or product holding
-a large share of all orders does not land in one task. The rest of each dimension is joined
-as Spark chooses: broadcast when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` (the product catalog does not grow with orders),
-sort-merge otherwise.
+side. Both first count orders per key on the raw order table (``lookup_join``); customers or
+products holding more orders than one task should take are split off and meet a broadcast
+of their own few dimension rows, so an account or product with a large share of all orders
+does not land in one task. Everything else is joined as Spark chooses: broadcast when the
+dimension's measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (the product
+catalog does not grow with orders), sort-merge otherwise.
 """
 
 from __future__ import annotations
@@ -95,7 +95,8 @@ def final_result(orders: DataFrame, customers: DataFrame, products: DataFrame,
 
     Only the two needed dimension columns travel through the joins. Null keys match nothing,
     and a missed match or a null attribute both read as unknown. ``key_source`` (the raw
-    orders) is where the busiest customers are counted; it defaults to ``orders``.
+    orders) is where orders per customer and per product are counted to find busy keys; it
+    defaults to ``orders``.
     """
     countries = customers.select("customer_id", F.col("cleaned_country_code").alias("_country"))
     categories = products.select("product_id", F.col("cleaned_category").alias("_category"))
