@@ -81,6 +81,7 @@ JOBS: dict[str, Job] = {
     "order_fulfilment_times": replication.order_fulfilment_times,
     "gift_card_balances": replication.gift_card_balances,
     "replication_batch_lag": replication.replication_batch_lag,
+    "status_dwell_times": replication.status_dwell_times,
     "custom_event_transform": event_transforms.custom_event_transform,
     # Change feed and raw tables, streaming.
     "replicate_customers": stream_replication.replicate_customers,

@@ -490,3 +490,34 @@ SELECT batch_no,
          / 3600000000.0 AS lag_hours
 FROM marked GROUP BY batch_no
 """
+
+
+DWELL_QUANTILES = (0.5, 0.9)
+DWELL_ACCURACY = 10_000
+
+
+def dwell_times(feed_df: DataFrame) -> DataFrame:
+    """Per order status: how long orders stayed in it before their next change.
+
+    Each insert or update sets a status; its dwell is the time to the order's next change
+    (found with ``ordered_neighbours``, so a busy order is spread over tasks). Changes with no
+    later change are still open and not counted. Percentiles come from mergeable sketches,
+    so no status collects its values in one place.
+    """
+    orders = C.decode(C.first_deliveries(feed_df), "orders").select(
+        "id", "lsn", "op", "status", "committed_at")
+    chained = ordered_neighbours(orders, ["id"], "lsn", ["committed_at"])
+    hours = F.timestamp_diff("MICROSECOND", F.col("committed_at"), F.col("_next_committed_at")) / 3.6e9
+    spans = (chained.filter(F.col("op").isin("I", "U") & F.col("_next_committed_at").isNotNull())
+                    .select("status", hours.alias("hours")))
+    quantiles = F.percentile_approx("hours", list(DWELL_QUANTILES), DWELL_ACCURACY)
+    return (spans.groupBy("status")
+                 .agg(F.count(F.lit(1)).alias("spans"), F.avg("hours").alias("mean_hours"),
+                      quantiles.alias("_q"))
+                 .select("status", "spans", "mean_hours",
+                         F.col("_q")[0].alias("median_hours"), F.col("_q")[1].alias("p90_hours")))
+
+
+def status_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long replicated orders stay in each status between changes."""
+    return dwell_times(feed(spark, root))

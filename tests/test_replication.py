@@ -41,3 +41,28 @@ def test_routing_and_backfill(spark, sf001, scratch):
                for b in (-1, 100)]
     for df in results:
         assert_same_rows(df, con, R.REPLAY_USERNAME_BACKFILL_SQL)
+
+
+STATUS_DWELL_EXACT_SQL = f"""
+WITH {R.FIRST_DELIVERIES_SQL},
+o AS (SELECT id, lsn, op, committed_at, json_extract_string(payload, '$.status') AS status,
+             lead(committed_at) OVER (PARTITION BY id ORDER BY lsn) AS nxt
+      FROM first_deliveries WHERE table_name = 'orders')
+SELECT status, count(*), avg(epoch_us(nxt - committed_at) / 3600000000.0),
+       quantile_disc(epoch_us(nxt - committed_at) / 3600000000.0, 0.5),
+       quantile_disc(epoch_us(nxt - committed_at) / 3600000000.0, 0.9)
+FROM o WHERE op IN ('I', 'U') AND nxt IS NOT NULL GROUP BY status
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_status_dwell_times_match_exact_values(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    got = {r.status: r for r in R.status_dwell_times(spark, root).collect()}
+    exact = duckdb_over(root).execute(STATUS_DWELL_EXACT_SQL).fetchall()
+    assert set(got) == {row[0] for row in exact}
+    for status, spans, mean, median, p90 in exact:
+        row = got[status]
+        assert row.spans == spans and abs(row.mean_hours - mean) < 1e-6
+        assert abs(row.median_hours - median) <= 0.02 * abs(median)
+        assert abs(row.p90_hours - p90) <= 0.02 * abs(p90)
