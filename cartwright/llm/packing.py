@@ -13,6 +13,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,11 +66,17 @@ class ByteTokenizer:
         except KeyError:
             if len(known) > CACHED_CHUNKS:
                 known.clear()
-            for chunk in set(chunks) - known.keys():
+            for chunk in {c for c in chunks if c not in known}:
                 known[chunk] = np.array(self._encode(chunk), dtype="<u4").tobytes()
             return b"".join([known[c] for c in chunks])
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(path: str) -> ByteTokenizer:
+    """One tokenizer, and one cache, for all tasks that a worker process runs."""
+    return ByteTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Every document's pieces: its ids and a closing id 0, cut only if longer than ``capacity``.
 
@@ -77,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY)
     others are full.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ByteTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         end = SEPARATOR_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
