@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.llm import language, packing, toxicity
+from cartwright.llm import jaccard, language, packing, suffixes, toxicity
 from cartwright.session import new_run_dir
 
 
@@ -19,6 +19,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.keep_clean(docs, toxicity.train(docs, labels))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each group of near copies: five-word shingles, 80 % overlap."""
+    return jaccard.keep_one_of_each(docs)
+
+
+def cut_repeated_strings(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Cut every string of 100 bytes that occurred earlier; documents stay, if only as a rest."""
+    return suffixes.cut_earlier_strings(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place every remaining document into sequences of 2048 tokens."""
     return packing.pack(docs, packing.default_tokenizer())
@@ -27,6 +37,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 STAGES = [
     ("language", identify_language),
     ("toxicity", drop_toxic),
+    ("near_copies", drop_near_copies),
+    ("repeated_strings", cut_repeated_strings),
     ("packing", pack_sequences),
 ]
 
