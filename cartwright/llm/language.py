@@ -122,22 +122,26 @@ def train(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Lang
     """
     known = docs.where(F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     frequencies = document_frequencies(known)
-    chosen = (known.withColumn("nth", F.row_number().over(
+    # The sample is drawn from ids alone; its size is bounded, so it can be broadcast.
+    chosen = (known.select("doc_id", "lang").distinct()
+              .withColumn("nth", F.row_number().over(
                   Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-              .where(F.col("nth") <= texts_per_language).orderBy("lang", "nth").collect())
-    found = [(row["lang"], counts) for row in chosen if (counts := ngram_counts(row["text"] or "")) is not None]
-    languages = sorted({lang for lang, _ in found})
-    idf = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
-    model = LanguageModel(languages, idf, np.zeros((BUCKETS, len(languages))))
-    if len(languages) < 1:
+              .where(F.col("nth") <= texts_per_language))
+    rows = known.join(F.broadcast(chosen), ["doc_id", "lang"]).orderBy("lang", "nth", "text")
+    model = LanguageModel([], np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1, np.zeros((BUCKETS, 0)))
+    vectors, langs = [], []
+    for row in rows.select("lang", "text").collect():
+        counts = ngram_counts(row["text"] or "")
+        if counts is not None:
+            vector = model.vector(counts)
+            at = np.flatnonzero(vector)
+            vectors.append((at.astype(np.int32), vector[at].astype(np.float32)))
+            langs.append(row["lang"])
+    languages = model.languages = sorted(set(langs))
+    if not languages:
         return model
-    vectors = []
-    for _, counts in found:
-        vector = model.vector(counts)
-        at = np.flatnonzero(vector)
-        vectors.append((at, vector[at]))
-    labels = np.array([languages.index(lang) for lang, _ in found])
-    aside = np.arange(len(found)) % 5 == 4
+    labels = np.array([languages.index(lang) for lang in langs])
+    aside = np.arange(len(langs)) % 5 == 4
     train_at = np.flatnonzero(~aside)
     model.weights = fit_leader([vectors[i] for i in train_at], labels[train_at], len(languages))
     if aside.any():

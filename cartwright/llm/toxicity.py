@@ -75,7 +75,7 @@ class ToxicityModel:
 
 def suspects(features: np.ndarray, text_of_feature: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """First weights: log ratio of document frequencies where toxic texts clearly have a word more."""
-    pairs = np.unique(text_of_feature * BUCKETS + features)
+    pairs = np.unique(text_of_feature.astype(np.int64) * BUCKETS + features)
     toxic = labels[pairs // BUCKETS] == 1
     ones, zeros = (labels == 1).sum(), (labels == 0).sum()
     among_ones = np.bincount(pairs[toxic] % BUCKETS, minlength=BUCKETS)
@@ -98,9 +98,13 @@ def fit(texts: list[str | None], labels: np.ndarray, steps: int = 60, rate: floa
     if len(set(labels.tolist())) < 2:
         model.bias = -PRIOR if len(labels) and labels[0] else PRIOR
         return model
-    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])])
-    features, sentence, firsts = sentence_features(np.frombuffer(b"".join(encoded), dtype=np.uint8), offsets)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    parts, firsts = [], np.zeros(1, dtype=np.int64)
+    for _, data, offsets in tokens.text_slices(iter([batch])):
+        features, sentence, new = sentence_features(data, offsets)
+        parts.append((features.astype(np.int32), (sentence + firsts[-1]).astype(np.int32)))
+        firsts = np.append(firsts, new[1:] + firsts[-1])
+    features, sentence = (np.concatenate(c) for c in zip(*parts))
     text_of = np.repeat(np.arange(len(texts)), np.diff(firsts))
     model.weights = suspects(features, text_of[sentence], labels)
     one_text = 0.5 / (labels == 1).sum()
