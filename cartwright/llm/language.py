@@ -19,7 +19,7 @@ from cartwright.llm.tokens import wider_schema
 
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
-TEXTS_PER_LANGUAGE = 1500  # bound of the sample that weights are fitted on
+TEXTS_PER_LANGUAGE = 800  # bound of the sample that weights are fitted on
 UNKNOWN = "und"
 REJECT_BELOW = 0.5
 

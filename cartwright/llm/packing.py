@@ -24,7 +24,7 @@ from cartwright.session import new_run_dir
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 250_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOTS = "length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 

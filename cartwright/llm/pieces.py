@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DROPOUT = 0.1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 SPACE = "▁"
 # Stands for a literal U+2581 while encoding; no valid text holds a lone surrogate.
 LITERAL_SPACE_MARK = "\ud800"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _random = np.random.Generator(np.random.PCG64(20240101))
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SPACE = np.zeros(256, dtype=bool)
@@ -61,6 +61,11 @@ def mixed(hashes: np.ndarray, seed: int = 0) -> np.ndarray:
     return out ^ (out >> np.uint64(31))
 
 
+def powers(size: int) -> np.ndarray:
+    """The first ``size`` powers of BASE modulo 2^64."""
+    return _powers(1 << 20)[0][:size]
+
+
 def prefix_sums(values: np.ndarray) -> np.ndarray:
     """Prefix sums from which ``span_hashes`` takes the hash of any span of ``values``."""
     size = 1 << max(20, int(len(values)).bit_length())

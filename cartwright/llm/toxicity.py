@@ -21,7 +21,7 @@ from cartwright.llm.language import held_out
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 STEM_BYTES = 5
-TEXTS_PER_LABEL = 3000  # bound of the sample that weights are fitted on
+TEXTS_PER_LABEL = 2000  # bound of the sample that weights are fitted on
 TOXIC_FROM = 0.5
 LEAST_RATIO = 1.5  # log ratio of document frequencies from which a word is suspect
 L1_TEXTS = 0.3  # a word is dropped unless it explains this many texts
