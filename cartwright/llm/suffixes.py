@@ -123,9 +123,11 @@ def settle_columns(docs: DataFrame, runs: DataFrame, units: repeats.Units, windo
         across.select("doc_id", "start", "count"))
 
 
-def without_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def without_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES, as_text: bool = False) -> DataFrame:
     """``docs`` (with doc_id and text) followed by n_bytes, n_removed, n_spans and the kept bytes.
 
+    With ``as_text`` kept is text; a character that lost some of its bytes goes as a whole.
+
     Each UTF-8 byte covered by a string of ``window`` bytes that also starts earlier (in a
     smaller doc_id, or before in the same document) goes. Null texts have no bytes.
     """
@@ -146,32 +148,22 @@ def without_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> Data
                 kept.append(data[~gone].tobytes() if removed[-1] else data.tobytes())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], *(pa.array(c, pa.int64()) for c in (sizes, removed, runs)),
-                 pa.array(kept, pa.binary())],
+                 pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text
+                 else pa.array(kept, pa.binary())],
                 names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
     spans = spans.withColumnRenamed("doc_id", "_doc_id")
     joined = docs.join(spans, F.col("doc_id") == F.col("_doc_id"), "left").select(*names, "spans")
     return joined.mapInArrow(cut, tokens.wider_schema(
-        docs, "n_bytes long, n_removed long, n_spans long, kept binary"))
+        docs, f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}"))
 
 
 def cut_earlier_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """``docs`` with those strings cut from text, and n_chars, if there, counted anew.
-
-    A character that loses some of its bytes goes as a whole.
-    """
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = [kept.as_py().decode("utf-8", "ignore") for kept in batch.column(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1:-1]],
-                names=batch.schema.names[:-1])
-
-    cut = without_earlier_strings(docs, window).select(*docs.columns, "kept").mapInArrow(decode, docs.schema)
-    if "n_chars" not in docs.columns:
-        return cut
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """``docs`` with those strings cut from text, and n_chars, if there, counted anew."""
+    cut = without_earlier_strings(docs, window, as_text=True).withColumn("text", F.col("kept"))
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(*docs.columns)
 
 
 def document_strings(spark: SparkSession, root: str) -> DataFrame:

@@ -41,6 +41,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             cut = offsets[first:last + 1]
             yield batch.slice(first, last - first), data[cut[0]:cut[-1]], cut - cut[0]
             first = last
+        pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=4)
