@@ -96,11 +96,6 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, keys: Sequence[str] =
     return live_rows(merge_changes(snapshot_state(snapshot), changes, keys))
 
 
-# Most keys a micro-batch may touch for its key list to be broadcast; beyond it the state
-# is joined with the keys by a shuffle join instead.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -110,19 +105,15 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
 
 
 def upsert(state: DataFrame, batch: DataFrame, keys: Sequence[str],
-           pick: Callable[[DataFrame], DataFrame],
-           broadcast_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+           pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The new state after a batch: rows of untouched keys pass through, touched keys re-pick.
 
     Only keys present in ``batch`` can change, so the state is split by them: rows of other
-    keys are copied as they are (with a broadcast of the batch's keys when their counted
-    number is small, this is a filter on each state partition with no shuffle of the state),
-    and ``pick`` chooses among the touched keys' old and new rows. Keys compare null-safely,
+    keys are copied as they are (a filter on each state partition, without a shuffle of the
+    state, when Spark measures the batch's keys as small enough to broadcast), and ``pick`` chooses among the touched keys' old and new rows. Keys compare null-safely,
     so a null key is one group, as in the batch models.
     """
     touched = batch.select(*keys).distinct()
-    if touched.count() <= broadcast_limit:
-        touched = F.broadcast(touched)
     untouched = state.join(touched, null_safe_on(state, touched, keys), "left_anti")
     old = state.join(touched, null_safe_on(state, touched, keys), "left_semi")
     contenders = old.unionByName(batch, allowMissingColumns=True)

@@ -1,68 +1,35 @@
 """Lookup joins that stay balanced when one key holds a large share of the rows.
 
-A lookup join attaches to each fact row the one dimension row with its key. With a hash or
-sort-merge join every row of a key goes to one task, so a key holding a third of the facts
-makes one task do a third of the work. ``lookup_join`` first counts rows per key on the key
-column alone (aggregated on the map side) and keeps at most ``hot_keys`` keys whose count
-exceeds ``hot_rows``, the rows one task handles comfortably. That list (a few values, so a
-proven bound) decides the plan:
-
-* no hot key: the plain join, which Spark plans as it sees fit;
-* hot keys: their dimension rows (at most one per key) are broadcast and the hot facts join
-  them where they are, with no shuffle, while all other facts take the ordinary join, in
-  which no key is large any more.
-
-Null keys never match, as in a plain equi-join, and stay on the ordinary side.
+A lookup join attaches to each fact row the one dimension row with its key. With a plain
+shuffle join every row of a key goes to one task, so a key holding a third of the facts, or
+missing in them, makes one task do that share of the work. ``lookup_join`` deals each fact a
+salt, looks the dimension up once per distinct (key, salt), and joins the facts to that result
+on both columns. A key then spreads over as many tasks as there are salts, however many keys
+are busy, and rows without a key spread the same way. It is one plan for every size: nothing
+runs while it is built, and Spark still broadcasts a side that it measures as small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
-HOT_KEYS = 64
-HOT_ROWS = 1_000_000
-
-
-def hot_key_list(source: DataFrame, key: str, hot_keys: int | None = None,
-                 hot_rows: int | None = None) -> list:
-    """Up to ``hot_keys`` non-null keys holding at least ``hot_rows`` rows, busiest first.
-
-    Unset limits come from the session settings ``spark.cartwright.hotKeys`` and
-    ``spark.cartwright.hotKeyRows`` when present, else the module's ``HOT_KEYS`` and
-    ``HOT_ROWS`` at call time.
-    """
-    conf = source.sparkSession.conf
-    if hot_keys is None:
-        hot_keys = int(conf.get("spark.cartwright.hotKeys", None) or HOT_KEYS)
-    if hot_rows is None:
-        hot_rows = int(conf.get("spark.cartwright.hotKeyRows", None) or HOT_ROWS)
-    rows = (source.select(key).filter(F.col(key).isNotNull())
-                  .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-                  .filter(F.col("_rows") >= hot_rows)
-                  .orderBy(F.col("_rows").desc(), F.col(key).asc())
-                  .limit(hot_keys)
-                  .collect())
-    return [row[key] for row in rows]
+SALT = "_salt"
 
 
 def lookup_join(facts: DataFrame, dims: DataFrame, key: str, how: str = "left",
-                hot_keys: int | None = None, hot_rows: int | None = None,
-                key_source: DataFrame | None = None) -> DataFrame:
-    """``facts.join(dims, key, how)`` for ``dims`` unique per key, with hot keys split off.
+                salts: int | None = None) -> DataFrame:
+    """``facts.join(dims, key, how)`` for ``dims`` unique per key, with every key spread.
 
-    ``how`` is 'left' or 'inner'. The result has the rows and columns of the plain join for
-    any choice of hot keys; ``key_source`` (a cheaper DataFrame with the same key column,
-    such as the raw table the facts come from) is where keys are counted, and defaults to
-    the facts. Counting runs one small job when the join is built.
+    ``how`` is 'left' or 'inner'. ``salts`` defaults to the session's shuffle partitions. A null
+    key matches nothing, as in a plain join.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"unsupported join type {how}")
-    hot = hot_key_list(facts if key_source is None else key_source, key, hot_keys, hot_rows)
-    if not hot:
-        return facts.join(dims, key, how)
-    is_hot = F.col(key).isin(hot)
-    hot_dims = F.broadcast(dims.filter(is_hot))
-    hot_part = facts.filter(is_hot).join(hot_dims, key, how)
-    cold_part = facts.filter(~is_hot | F.col(key).isNull()).join(dims, key, how)
-    return hot_part.unionByName(cold_part)
+    if salts is None:
+        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = [f.name for f in facts.schema if not isinstance(f.dataType, (MapType, VariantType))]
+    salted = facts.withColumn(SALT, F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in dealt)), F.lit(salts)))
+    found = salted.select(key, SALT).distinct().join(dims, key)
+    return salted.join(found, [key, SALT], how).drop(SALT)

@@ -9,12 +9,9 @@
 
 Plan shape: the two deduplications each shuffle once on their key, with a partial top-1
 before the exchange; products need no shuffle. The final joins are left joins on the order
-side. Both first count orders per key on the raw order table (``lookup_join``); customers or
-products holding more orders than one task should take are split off and meet a broadcast
-of their own few dimension rows, so an account or product with a large share of all orders
-does not land in one task. Everything else is joined as Spark chooses: broadcast when the
-dimension's measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (the product
-catalog does not grow with orders), sort-merge otherwise.
+side (``lookup_join``), which spread every customer's and product's orders, and those without
+one, over many tasks. Spark broadcasts a dimension when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -89,19 +86,15 @@ def clean_products(products_raw: DataFrame) -> DataFrame:
         R.product_status("active_flag").alias("product_status"))
 
 
-def final_result(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                 key_source: DataFrame | None = None) -> DataFrame:
+def final_result(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Join cleaned orders to their customer's country and product's category.
 
     Only the two needed dimension columns travel through the joins. Null keys match nothing,
-    and a missed match or a null attribute both read as unknown. ``key_source`` (the raw
-    orders) is where orders per customer and per product are counted to find busy keys; it
-    defaults to ``orders``.
+    and a missed match or a null attribute both read as unknown.
     """
     countries = customers.select("customer_id", F.col("cleaned_country_code").alias("_country"))
     categories = products.select("product_id", F.col("cleaned_category").alias("_category"))
-    joined = lookup_join(lookup_join(orders, countries, "customer_id", key_source=key_source),
-                         categories, "product_id", key_source=key_source)
+    joined = lookup_join(lookup_join(orders, countries, "customer_id"), categories, "product_id")
     return joined.select(
         "order_id", "customer_id", "product_id",
         F.col("cleaned_amount").alias("amount"),
@@ -129,8 +122,7 @@ def cleaned_products(spark: SparkSession, root: str) -> DataFrame:
 def cleaned_final_result(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned order with its dollar value, product category and customer country."""
     return final_result(cleaned_orders(spark, root), cleaned_customers(spark, root),
-                        cleaned_products(spark, root),
-                        key_source=read_table(spark, root, "orders_raw"))
+                        cleaned_products(spark, root))
 
 
 # Reference SQL (DuckDB dialect) stating each model's result by brute force; tests compare

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators.changes import BROADCAST_KEY_LIMIT, null_safe_on, upsert
+from cartwright.operators.changes import null_safe_on, upsert
 from cartwright.operators.dedup import asc_last, first_per_key, lowest_per_key
 from cartwright.plans import models as M
 from cartwright.plans.source_jobs import FEEDBACK_COLUMNS
@@ -148,10 +148,6 @@ class FinalResultSink:
     def _changed_final(self, kept_orders, kept_customers, orders, customers) -> DataFrame:
         order_ids = orders.select("order_id").distinct()
         customer_ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-        if order_ids.count() <= BROADCAST_KEY_LIMIT:
-            order_ids = F.broadcast(order_ids)
-        if customer_ids.count() <= BROADCAST_KEY_LIMIT:
-            customer_ids = F.broadcast(customer_ids)
         affected = (kept_orders.join(order_ids, null_safe_on(kept_orders, order_ids, ["order_id"]),
                                      "left_semi")
                     .unionByName(kept_orders.join(customer_ids, "customer_id", "left_semi"))

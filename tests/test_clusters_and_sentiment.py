@@ -3,7 +3,6 @@ from collections import defaultdict
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from cartwright.operators import joins
 from cartwright.operators.components import connected_components
 from cartwright.plans import models as M
 from cartwright.plans import reports as P
@@ -79,15 +78,6 @@ def test_sentiment_trains_only_on_rows_not_held_out(spark):
     assert {r.predicted for r in scored} <= {"positive", "negative"}
 
 
-def test_identity_clusters_unchanged_when_busy_values_are_split(spark, sf001, monkeypatch):
-    expected = {r.customer_id: (r.cluster_id, r.cluster_size)
-                for r in P.customer_identity_clusters(spark, sf001).collect()}
-    monkeypatch.setattr(joins, "HOT_ROWS", 2)
-    got = {r.customer_id: (r.cluster_id, r.cluster_size)
-           for r in P.customer_identity_clusters(spark, sf001).collect()}
-    assert got == expected
-
-
 def test_sentiment_by_status_covers_every_scored_row(spark, sf001):
     rows = S.sentiment_by_order_status(spark, sf001).collect()
     assert rows

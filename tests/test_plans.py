@@ -3,7 +3,6 @@ and jobs whose invariants depend on what they publish."""
 
 from pyspark.sql import functions as F
 
-from cartwright.operators import joins
 from cartwright.operators.joins import lookup_join
 from cartwright.plans import audits, models, reports, source_jobs
 from cartwright.sources.versioned import VersionedTable
@@ -23,7 +22,7 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_id)]" in plan
 
 
-def test_models_force_no_broadcast_below_the_hot_key_budget(spark, sf001):
+def test_models_force_no_broadcast(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         plan = plan_of(models.cleaned_final_result(spark, sf001))
@@ -68,29 +67,20 @@ def test_publish_models_builds_final_from_published_tables(spark, sf001, scratch
     assert spark.table("cleaned_final_result").count() == counts["cleaned_final_result"]
 
 
-def test_lookup_join_equals_the_plain_join_and_splits_hot_keys(spark):
-    # Made-up facts for the test: key 7 holds a third of the rows, some keys are null or missing.
-    facts = spark.range(3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 11 == 0, F.lit(None))
-         .otherwise(F.col("id") % 500).alias("k"), F.col("id").alias("v"))
-    dims = spark.range(0, 400).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
-    for how in ("left", "inner"):
-        for hot_rows in (1, 100, 10_000):
-            split = lookup_join(facts, dims, "k", how, hot_keys=4, hot_rows=hot_rows)
-            plain = facts.join(dims, "k", how)
-            assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+def test_lookup_join_equals_the_plain_join_and_spreads_busy_and_null_keys(spark):
+    # Made-up facts for the test: a hundred busy keys, and a third of the rows without a key.
+    facts = spark.range(30_000).select(
+        F.when(F.col("id") % 3 != 0, F.col("id") % 100).alias("k"), F.col("id").alias("v"))
+    dims = spark.range(0, 80).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        split_plan = plan_of(lookup_join(facts, dims, "k", "left", hot_keys=4, hot_rows=100))
-        plain_plan = plan_of(lookup_join(facts, dims, "k", "left", hot_keys=4, hot_rows=10_000))
+        for how in ("left", "inner"):
+            joined, plain = lookup_join(facts, dims, "k", how), facts.join(dims, "k", how)
+            assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
+        sizes = [r["count"] for r in
+                 lookup_join(facts, dims, "k").groupBy(F.spark_partition_id()).count().collect()]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in split_plan and "SortMergeJoin" in split_plan
-    assert "BroadcastHashJoin" not in plain_plan
-
-
-def test_final_model_is_unchanged_when_hot_keys_are_split(spark, sf001, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_ROWS", 50)
-    df = models.cleaned_final_result(spark, sf001)
-    assert "BroadcastHashJoin" in plan_of(df)
-    assert_same_rows(df, duckdb_over(sf001), models.CLEANED_FINAL_RESULT_SQL)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
