@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,8 +15,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_json_text(text: Column | str) -> Column:
-    """The text as a VARIANT, or null when it is null or not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """The text as a VARIANT, or null when it is null or not valid JSON.
+
+    The parser stops after the first value, so the text is parsed as a member between two
+    others: anything after it then breaks the object or adds a key. Repeated keys are valid
+    JSON, which the session has to be told.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.concat(F.lit('{"v":'), _col(text), F.lit(',"end":1}'))
+    alone = F.size(F.json_object_keys(framed)) == 2
+    return F.when(alone & F.try_variant_get(F.try_parse_json(framed), "$.end", "int").isNotNull(),
+                  F.try_parse_json(_col(text)))
 
 
 def is_valid_json(text: Column | str) -> Column:

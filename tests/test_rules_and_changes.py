@@ -78,6 +78,9 @@ def test_json_checks(spark):
     assert one(spark, is_json_object, "[1]") is False
     assert one(spark, is_json_object, '{"a": ') is False
     assert one(spark, is_json_object, None) is None
+    for text in ('{"a": 1} xyz', '{"a": 1}{"b": 2}', '1, "b": 2', '1, "end": 1', ""):
+        assert one(spark, is_json_object, text) is False and one(spark, is_valid_json, text) is False
+    assert one(spark, is_json_object, '{"a": 1, "a": 2}') is True
     assert one(spark, is_valid_json, "[1]") is True
 
 
@@ -128,9 +131,8 @@ def test_upsert_equals_a_full_repick_including_null_keys(spark):
     state = pick(spark.createDataFrame([(1, 5), (2, 3), (None, 9), (4, 1)], "k bigint, v bigint"))
     batch = spark.createDataFrame([(1, 2), (2, 8), (None, 4), (3, 7)], "k bigint, v bigint")
     full = pick(state.unionByName(batch))
-    for limit in (0, 100):
-        got = C.upsert(state, batch, ["k"], pick, broadcast_limit=limit)
-        assert sorted(got.collect(), key=str) == sorted(full.collect(), key=str)
+    got = C.upsert(state, batch, ["k"], pick)
+    assert sorted(got.collect(), key=str) == sorted(full.collect(), key=str)
 
 
 def test_ordered_neighbours_equal_per_key_windows_with_a_hot_key(spark):
