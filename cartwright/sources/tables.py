@@ -28,11 +28,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
                  schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` as a stream of arriving files, under its declared schema.
 
-    The path is given as a glob so that it matches the table whether it is one file or a
+    The path is given as a glob that matches this table alone, whether it is one file or a
     folder of files; ``max_files_per_trigger`` bounds each micro-batch.
     """
     declared = schema if schema is not None else schemas.TABLES[name]
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name) + "*")
+    return reader.parquet(table_path(root, name)[:-1] + "[t]")
