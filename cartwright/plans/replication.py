@@ -171,7 +171,7 @@ def late_change_records(spark: SparkSession, root: str) -> DataFrame:
 
 def order_events(feed_df: DataFrame) -> DataFrame:
     """One event per distinct orders insert/update with a status, at its first delivery."""
-    orders = C.decode(C.first_deliveries(feed_df), "orders")
+    orders = C.decode(C.first_deliveries(feed_df.filter(F.col("table_name") == "orders")), "orders")
     return (orders.filter(F.col("op").isin("I", "U") & F.col("status").isNotNull())
                   .select("lsn", F.col("id").alias("order_id"), "customer_id",
                           F.concat(F.lit("order_"), F.col("status")).alias("event_type"),
@@ -197,7 +197,7 @@ def status_transitions(snapshot_orders: DataFrame, feed_df: DataFrame) -> DataFr
     The previous change of each change comes from ``ordered_neighbours``, so an order with
     very many changes is spread over several tasks.
     """
-    changes = C.decode(C.first_deliveries(feed_df), "orders").select("id", "lsn", "op", "status")
+    changes = C.decode(C.first_deliveries(feed_df.filter(F.col("table_name") == "orders")), "orders").select("id", "lsn", "op", "status")
     chained = ordered_neighbours(changes, ["id"], "lsn", ["op", "status"])
     with_snapshot = chained.join(
         snapshot_orders.select("id", F.col("status").alias("_snap_status")), "id", "left")
@@ -217,7 +217,7 @@ def order_status_transitions(spark: SparkSession, root: str) -> DataFrame:
 
 def fulfilment_times(feed_df: DataFrame) -> DataFrame:
     """Placement, shipping, delivery and cancellation times of orders inserted in the feed."""
-    orders = C.decode(C.first_deliveries(feed_df), "orders").select("id", "lsn", "op", "status",
+    orders = C.decode(C.first_deliveries(feed_df.filter(F.col("table_name") == "orders")), "orders").select("id", "lsn", "op", "status",
                                                                     "committed_at")
 
     def first_time(cond):
@@ -241,7 +241,7 @@ def order_fulfilment_times(spark: SparkSession, root: str) -> DataFrame:
 
 def username_changes(feed_df: DataFrame) -> DataFrame:
     """Customer inserts and updates, once per lsn, with the username derived from the email."""
-    customers = C.decode(C.first_deliveries(feed_df), "customers", {"id": C.PAYLOAD_FIELDS["customers"]["id"],
+    customers = C.decode(C.first_deliveries(feed_df.filter(F.col("table_name") == "customers")), "customers", {"id": C.PAYLOAD_FIELDS["customers"]["id"],
                                                                     "email": C.PAYLOAD_FIELDS["customers"]["email"]})
     return (customers.filter(F.col("op").isin("I", "U"))
                      .select("lsn", "id", "email", derive_username("email").alias("username")))
@@ -458,8 +458,10 @@ def batch_lag(feed_df: DataFrame) -> DataFrame:
     newest = F.max(F.when(F.col("_is_first"), F.col("committed_at")))
     return (marked.groupBy("batch_no")
                   .agg(F.count_distinct(F.when(F.col("_is_first"), F.col("lsn"))).alias("changes"),
-                       F.count(F.when(~F.col("_is_first"), 1)).alias("redeliveries"),
+                       F.count(F.lit(1)).alias("_rows"),
                        oldest.alias("oldest_commit"), newest.alias("newest_commit"))
+                  .select("batch_no", "changes", (F.col("_rows") - F.col("changes")).alias("redeliveries"),
+                          "oldest_commit", "newest_commit")
                   .withColumn("lag_hours",
                               F.timestamp_diff("MICROSECOND", F.col("oldest_commit"),
                                                F.col("newest_commit")) / 3.6e9))
@@ -483,7 +485,7 @@ marked AS (
   FROM change_feed f JOIN firsts USING (lsn))
 SELECT batch_no,
        count(DISTINCT lsn) FILTER (WHERE is_first) AS changes,
-       count(*) FILTER (WHERE NOT is_first) AS redeliveries,
+       count(*) - count(DISTINCT lsn) FILTER (WHERE is_first) AS redeliveries,
        min(committed_at) FILTER (WHERE is_first) AS oldest_commit,
        max(committed_at) FILTER (WHERE is_first) AS newest_commit,
        epoch_us(max(committed_at) FILTER (WHERE is_first) - min(committed_at) FILTER (WHERE is_first))
@@ -504,7 +506,7 @@ def dwell_times(feed_df: DataFrame) -> DataFrame:
     later change are still open and not counted. Percentiles come from mergeable sketches,
     so no status collects its values in one place.
     """
-    orders = C.decode(C.first_deliveries(feed_df), "orders").select(
+    orders = C.decode(C.first_deliveries(feed_df.filter(F.col("table_name") == "orders")), "orders").select(
         "id", "lsn", "op", "status", "committed_at")
     chained = ordered_neighbours(orders, ["id"], "lsn", ["committed_at"])
     hours = F.timestamp_diff("MICROSECOND", F.col("committed_at"), F.col("_next_committed_at")) / 3.6e9
