@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "cleaned_products": models.cleaned_products,
     "cleaned_final_result": models.cleaned_final_result,
     "publish_models": source_jobs.publish_models,
+    "load_csv_exports": source_jobs.load_csv_exports,
     # Reports over the models.
     "revenue_usd_by_country_category": reports.revenue_usd_by_country_category,
     "daily_revenue_usd": reports.daily_revenue_usd,

@@ -33,6 +33,7 @@ PAYLOAD_FIELDS: dict[str, dict[str, T.DataType]] = {
 }
 KNOWN_TABLES = ("customers", "orders", "feedback")
 CHANGE_META = ("lsn", "op", "batch_no", "committed_at", "tx_id")
+INGESTED_AT = "_ingested_at"
 
 
 def payload_id(payload: Column | str = "payload") -> Column:
@@ -50,18 +51,32 @@ def payload_schema(fields: Mapping[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, kind, True) for name, kind in fields.items()])
 
 
+def payload_column(field: str) -> str:
+    """The column of a payload field: its name, or ``payload_<name>`` if that names metadata."""
+    return f"payload_{field}" if field.lower() in (*CHANGE_META, INGESTED_AT) else field
+
+
 def decode(feed: DataFrame, table: str, fields: Mapping[str, T.DataType] | None = None,
-           meta: Sequence[str] = CHANGE_META) -> DataFrame:
+           meta: Sequence[str] = CHANGE_META,
+           spellings: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Changes of ``table`` with the payload's fields as typed columns.
 
     A nested object read as a string field keeps its JSON text; a key missing from the
-    payload gives null.
+    payload gives null. ``spellings`` lists other keys that give a field's value where its own
+    key is missing, for keys that differ only in case.
     """
     fields = fields if fields is not None else PAYLOAD_FIELDS[table]
     parsed = F.from_json("payload", payload_schema(fields))
+    spellings = spellings or {}
+
+    def value(name: str) -> Column:
+        others = [F.get_json_object("payload", f"$['{key}']").cast(fields[name])
+                  for key in spellings.get(name, ())]
+        return F.coalesce(F.col("_p")[name], *others).alias(payload_column(name))
+
     return (feed.filter(F.col("table_name") == table)
-                .select(*meta, parsed.alias("_p"))
-                .select(*meta, *[F.col("_p")[name].alias(name) for name in fields]))
+                .select(*meta, "payload", parsed.alias("_p"))
+                .select(*meta, *[value(name) for name in fields]))
 
 
 def last_change_per_key(changes: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

@@ -45,8 +45,8 @@ def fan_out(changes: DataFrame, records: list[Column]) -> DataFrame:
 
 
 def with_payload_field(payload: Column, name: str, value: Column) -> Column:
-    """The JSON object text with one more top-level field; nested values keep their shape."""
-    fields = F.from_json(payload, PAYLOAD_MAP)
+    """The JSON object text with top-level field ``name`` set; nested values keep their shape."""
+    fields = F.map_filter(F.from_json(payload, PAYLOAD_MAP), lambda key, _: key != name)
     extra = F.from_json(F.to_json(F.struct(value.alias(name)), {"ignoreNullFields": "false"}),
                         PAYLOAD_MAP)
     return F.to_json(F.map_concat(fields, extra))

@@ -74,7 +74,7 @@ def feedback_sentiment_classifier(spark: SparkSession, root: str, dest: str | No
     """Train on feedback not held out, save the model, predict held-out feedback."""
     rows = labelled_feedback(repaired_feedback(spark, root)).cache()
     model = train_sentiment(rows.filter(~is_held_out()))
-    model.write().overwrite().save(f"{dest or new_run_dir(spark, 'feedback_sentiment')}/model")
+    model.write().save(f"{dest or new_run_dir(spark, 'feedback_sentiment')}/model")
     return predict_sentiment(model, rows.filter(is_held_out())).select("id", "label", "predicted")
 
 

@@ -53,10 +53,8 @@ def repair_feedback_unique(spark: SparkSession, root: str, dest: str | None = No
     """Keep one feedback row per order, verify order_id is unique, publish the table."""
     repaired = repaired_feedback(spark, root)
     table = VersionedTable(spark, _dest(spark, dest, "repair_feedback_unique"), "feedback")
-    table.publish(repaired)
-    published = table.read()
-    quality.assert_unique(published, "order_id", "id")
-    return published
+    table.publish(repaired, check=lambda rows: quality.assert_unique(rows, "order_id", "id"))
+    return table.read()
 
 
 # --- usernames ---------------------------------------------------------------------------
@@ -278,6 +276,12 @@ def load_exports(spark: SparkSession, files: Mapping[str, str], dest: str) -> Da
     return row_counts(loaded)
 
 
+def load_csv_exports(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Load ``customers.csv``, ``orders.csv`` and ``feedback.csv`` of folder ``root``; rows per table."""
+    files = {name: f"{root}/{name}.csv" for name, _ in EXPORT_LOAD_ORDER}
+    return load_exports(spark, files, _dest(spark, dest, "load_csv_exports"))
+
+
 def snapshot_tables(spark: SparkSession, root: str, tables: tuple[str, ...], dest: str) -> DataFrame:
     """Copy each table unchanged to ``dest`` and report the rows copied."""
     copies = {}

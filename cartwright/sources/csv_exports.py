@@ -19,7 +19,7 @@ _NULL_TOKEN = "\u0001"
 
 def write_csv_export(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, doubled quotes and whitespace kept exactly."""
-    (df.write.mode("overwrite")
+    (df.write
        .option("header", True)
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)

@@ -7,7 +7,8 @@ and filter pushdown reach the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from cartwright import schemas
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, root: str, name: str,
     return spark.read.schema(declared).parquet(table_path(root, name))
 
 
+def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet rows at ``path``, or None while nothing has been written there."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
                  schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` as a stream of arriving files, under its declared schema.

@@ -1,14 +1,15 @@
 """Publish tables as whole versions on plain Parquet.
 
 A table named ``name`` below ``root`` keeps each version in its own folder
-(``{root}/{name}/v{version}``) and a commit log (``{root}/{name}/_commits``) with one small
+(``{root}/{name}/v{version}-{random}``) and a commit log (``{root}/{name}/_commits``) with one small
 row per published version. A version becomes visible only when its commit row is written,
 after its data is complete, so readers see either the old or the new table whole and the
 old version stays readable until then. Nothing is overwritten in place: Spark cannot
 overwrite a path it is reading, and a failed overwrite would leave the table empty.
 
-Streaming jobs publish with the micro-batch id as the version, which makes a replayed batch
-after a restart a no-op.
+Streaming jobs publish with the micro-batch id. The commit keeps the last batch applied, so a
+batch replayed after a restart is a no-op, also after versions that came from no batch (a
+snapshot, a backfill).
 
 Each table has one writer. The object that publishes a version remembers its commit, so it
 does not re-read the log; a new object (another job, or a restart) reads the log once.
@@ -18,16 +19,21 @@ from __future__ import annotations
 
 import datetime
 import json
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwright.sources.tables import read_if_written
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("location", T.StringType(), False),
     T.StructField("schema_json", T.StringType(), False),
     T.StructField("committed_at", T.TimestampNTZType(), False),
+    T.StructField("batch_id", T.LongType(), True),
 ])
 
 
@@ -44,12 +50,7 @@ class VersionedTable:
         self._latest = None
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+        return read_if_written(self.spark.read.schema(COMMIT_SCHEMA), self.commits_path)
 
     def latest_commit(self):
         """The newest commit row, or None before the first publish (reads one row)."""
@@ -65,6 +66,11 @@ class VersionedTable:
         commit = self.latest_commit()
         return None if commit is None else commit.version
 
+    def applied(self, batch_id: int) -> bool:
+        """Whether the newest version already holds micro-batch ``batch_id``."""
+        commit = self.latest_commit()
+        return commit is not None and commit.batch_id is not None and commit.batch_id >= batch_id
+
     def exists(self) -> bool:
         return self.latest_commit() is not None
 
@@ -76,27 +82,32 @@ class VersionedTable:
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
         return self.spark.read.schema(schema).parquet(commit.location)
 
-    def publish(self, df: DataFrame, version: int | None = None, partitions: int | None = None) -> int:
+    def publish(self, df: DataFrame, batch_id: int | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> int:
         """Write ``df`` as a new complete version, then commit it; returns the version.
 
-        With an explicit ``version`` that is already committed, nothing is written, so a
-        replayed streaming batch has no second effect.
+        With a ``batch_id`` that is already applied, nothing is written, so a replayed
+        streaming batch has no second effect. ``check`` sees the written rows before the
+        commit; if it raises, the current version stays.
         """
-        current = self.current_version()
-        if version is None:
-            version = 0 if current is None else current + 1
-        elif current is not None and version <= current:
-            return current
-        location = f"{self.path}/v{version:012d}"
-        out = df if partitions is None else df.repartition(partitions)
-        out.write.mode("overwrite").parquet(location)
+        last = self.latest_commit()
+        if batch_id is None:
+            batch_id = None if last is None else last.batch_id
+        elif self.applied(batch_id):
+            return last.version
+        version = 0 if last is None else last.version + 1
+        location = f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(location)
+        written = self.spark.read.schema(df.schema).parquet(location)
+        if check is not None:
+            check(written)
         row = (version, location, df.schema.json(),
-               datetime.datetime.now(datetime.UTC).replace(tzinfo=None))
+               datetime.datetime.now(datetime.UTC).replace(tzinfo=None), batch_id)
         commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._latest = Row(**dict(zip(COMMIT_SCHEMA.names, row)))
         if self.view:
-            self.spark.read.schema(df.schema).parquet(location).createOrReplaceTempView(self.view)
+            written.createOrReplaceTempView(self.view)
         return version
 
     def append(self, rows: DataFrame) -> int:

@@ -37,17 +37,16 @@ class WinnerSink:
         self.clean = clean
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.state.current_version()
-        if current is not None and current >= batch_id:
+        if self.state.applied(batch_id):
             return
         if self.prepare is not None:
             batch = self.prepare(batch)
-        if current is None:
-            kept = self.pick(batch)
-        else:
+        if self.state.exists():
             kept = upsert(self.state.read(), batch, self.keys, self.pick)
-        self.output.publish(self.clean(kept), version=batch_id)
-        self.state.publish(kept, version=batch_id)
+        else:
+            kept = self.pick(batch)
+        self.output.publish(self.clean(kept), batch_id)
+        self.state.publish(kept, batch_id)
 
 
 def _run_winner_stream(spark, root, table, dest, job, pick, clean, max_files_per_trigger,
@@ -107,6 +106,9 @@ class FinalResultSink:
     orders of customers in the batch. Other final rows are copied through. So an order
     shows its country as soon as its customer arrives and follows the customer's newest
     version, while the joins per batch cover the affected orders only.
+
+    The customers are published last and tell whether a batch is complete. A batch replayed
+    after a stop between two publishes skips the tables that hold it and completes the others.
     """
 
     def __init__(self, spark: SparkSession, dest: str, products: DataFrame):
@@ -116,8 +118,7 @@ class FinalResultSink:
         self.products = products
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current = self.output.current_version()
-        if current is not None and current >= batch_id:
+        if self.customers.applied(batch_id):
             return
         batch = batch.persist()
         try:
@@ -130,20 +131,19 @@ class FinalResultSink:
                        .select(*[F.col(f.name) for f in ORDERS_RAW]))
         customers = (batch.filter(F.col("_source") == "customers")
                           .select(*[F.col(_CUSTOMER_PREFIX + f.name).alias(f.name) for f in CUSTOMERS_RAW]))
-        first = not self.output.exists()
-        kept_orders = (M.earliest_order_rows(orders) if first else
+        kept_orders = (M.earliest_order_rows(orders) if not self.orders.exists() else
                        upsert(self.orders.read(), orders, ["order_id"], M.earliest_order_rows))
         kept_customers = (M.latest_customer_versions(customers) if not self.customers.exists() else
                           upsert(self.customers.read(), customers, ["customer_id"],
                                  M.latest_customer_versions))
-        if first:
+        if not self.output.exists():
             final = M.final_result(M.clean_order_columns(kept_orders),
                                    M.clean_customer_columns(kept_customers), self.products)
         else:
             final = self._changed_final(kept_orders, kept_customers, orders, customers)
-        self.output.publish(final, version=batch_id)
-        self.orders.publish(kept_orders, version=batch_id)
-        self.customers.publish(kept_customers, version=batch_id)
+        self.output.publish(final, batch_id)
+        self.orders.publish(kept_orders, batch_id)
+        self.customers.publish(kept_customers, batch_id)
 
     def _changed_final(self, kept_orders, kept_customers, orders, customers) -> DataFrame:
         order_ids = orders.select("order_id").distinct()

@@ -10,6 +10,14 @@ def test_cli_writes_a_job_result(spark, data_root, tmp_path):
     assert written.count() > 0
 
 
+def test_cli_resumes_a_stream_in_its_destination(spark, data_root, tmp_path):
+    for run in ("first", "second"):
+        main(["replicate_feedback", f"{data_root}/sf0.001", str(tmp_path / run), "--dest", str(tmp_path / "dest")])
+    first, second = (spark.read.parquet(str(tmp_path / run)) for run in ("first", "second"))
+    assert first.count() > 0 and first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+    assert (tmp_path / "dest" / "_checkpoints" / "replicate_feedback").is_dir()
+
+
 def test_every_job_takes_a_session_and_a_root():
     for name, job in JOBS.items():
         params = job.__code__.co_varnames[:job.__code__.co_argcount]

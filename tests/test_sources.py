@@ -37,13 +37,29 @@ def test_versions_are_whole_and_replays_are_no_ops(spark, scratch):
     assert sorted(r.id for r in table.read().collect()) == [10, 11, 12, 13, 14]
     # The earlier version stays readable through an already-built DataFrame.
     assert sorted(r.id for r in old.collect()) == [0, 1, 2]
-    assert table.publish(spark.range(100), version=1) == 1
-    assert table.read().count() == 5
-    assert table.publish(spark.range(7), version=5) == 5
+    assert table.publish(spark.range(6), batch_id=0) == 2
+    assert table.publish(spark.range(100), batch_id=0) == 2
+    assert table.read().count() == 6
+    # A version from no batch in between, such as a backfill, hides no later batch.
+    assert table.publish(spark.range(8)) == 3
+    assert table.publish(spark.range(100), batch_id=0) == 3
+    assert table.publish(spark.range(7), batch_id=1) == 4
     assert table.read().count() == 7
     assert spark.table("published_t").count() == 7
 
 
+def test_a_failed_check_leaves_the_current_version(spark, scratch):
+    table = VersionedTable(spark, scratch, "checked")
+    table.publish(spark.range(2))
+
+    def refuse(rows):
+        raise ValueError(rows.count())
+
+    with pytest.raises(ValueError, match="9"):
+        table.publish(spark.range(9), check=refuse)
+    assert VersionedTable(spark, scratch, "checked").read().count() == 2
+
+
 def test_empty_versions_read_back_with_their_schema(spark, scratch):
     table = VersionedTable(spark, scratch, "empty")
     table.publish(spark.createDataFrame([], "a bigint, b string"))
