@@ -62,8 +62,11 @@ def compared_strings(table: pa.Table, window: int) -> pa.RecordBatch:
     for row, (string, ahead) in enumerate(zip(table.column(5).to_pylist(), lead)):
         symbols[row, middle - ahead:middle - ahead + len(string)] = np.frombuffer(string, dtype=np.uint8)
     at = start + lead - middle  # where column 0 lies in the document
+    # A row that was delivered again has the same place, so it is no repeat of itself.
+    order = np.lexsort((at, doc))
     places = np.empty(len(doc), dtype=np.int64)
-    places[np.lexsort((at, doc))] = np.arange(len(doc))
+    places[order] = np.cumsum((np.diff(doc[order], prepend=doc[order[:1]]) != 0)
+                              | (np.diff(at[order], prepend=at[order[:1]]) != 0))
     repeated, first = repeated_columns(symbols, places, window)
     edges = np.diff(repeated.astype(np.int8), axis=1, prepend=0, append=0)
     (row, begin), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)

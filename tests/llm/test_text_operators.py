@@ -198,3 +198,12 @@ def test_toxicity_learns_from_document_labels_and_finds_the_sentence(spark):
     assert toxicity.keep_clean(docs, model).count() == 302 - 75
     unlabelled = toxicity.train(docs, marks.where("false"))
     assert toxicity.keep_clean(docs, unlabelled).count() == 302
+
+
+@pytest.mark.parametrize("rivals", [5000, 1])
+def test_rows_delivered_again_lose_no_more_bytes(docs, rivals, monkeypatch):
+    monkeypatch.setattr(suffixes, "RIVALS_PER_TASK", rivals)
+    once = {r.doc_id: r for r in suffixes.without_earlier_strings(docs, 40).collect()}
+    again = suffixes.without_earlier_strings(docs.unionByName(docs.where("doc_id % 3 > 0")), 40).collect()
+    assert len(again) > len(once)
+    assert all(r == once[r.doc_id] for r in again)
