@@ -69,7 +69,10 @@ class ToxicityModel:
         """Noisy-or of each text, all sentences' probabilities, and each text's first sentence."""
         features, sentence, firsts = sentence_features(data, offsets)
         chances = self.sentence_chances(features, sentence, firsts[-1])
-        clean = np.add.reduceat(np.log1p(-chances), firsts[:-1]) if len(firsts) > 1 else np.zeros(0)
+        # Less the prior's share, or any text would turn toxic by its length alone.
+        harmless = np.log1p(-1 / (1 + np.exp(-np.full(1, PRIOR))))
+        clean = np.minimum(np.log1p(-chances) - harmless, 0)
+        clean = np.add.reduceat(clean, firsts[:-1]) if len(firsts) > 1 else np.zeros(0)
         return -np.expm1(clean), chances, firsts
 
 

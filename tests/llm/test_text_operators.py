@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 
 from cartwright.llm import jaccard, language, packing, pieces, substrings, suffixes, toxicity
@@ -207,3 +208,16 @@ def test_rows_delivered_again_lose_no_more_bytes(docs, rivals, monkeypatch):
     again = suffixes.without_earlier_strings(docs.unionByName(docs.where("doc_id % 3 > 0")), 40).collect()
     assert len(again) > len(once)
     assert all(r == once[r.doc_id] for r in again)
+
+
+def test_long_texts_without_suspect_words_are_clean(spark):
+    # Made-up words; "vilewort" stands for an insult.
+    texts = [f"some plain words {i}. more of them" + " vilewort" * (i % 2) for i in range(200)]
+    model = toxicity.fit(texts, np.arange(200) % 2)
+    lines = "a short line\n" * 50_000
+    docs = spark.createDataFrame([(1, lines), (2, lines + "you vilewort"), (3, "a short line")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
+    assert got[1] == got[3] == 0 and got[2] >= 0.5
+    only_toxic = toxicity.fit(texts[1::2], np.ones(100, dtype=int))
+    assert toxicity.keep_clean(docs, only_toxic).count() == 0
