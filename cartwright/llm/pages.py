@@ -3,7 +3,8 @@
 A page is cut into blocks at block-level tags. Containers that never hold the article (menus,
 footers, forms, adverts, comments, ...) are out at once. The first pass decides the other blocks
 by stop-word density, length and link density and leaves short ones open; the second gives an
-open block the label of its nearest decided neighbours.
+open block the label of its nearest decided neighbours. Where most of a page's running text lacks
+the known stop words, it is in another language, and length and link density decide alone.
 """
 
 from __future__ import annotations
@@ -22,13 +23,18 @@ MOST_LINKED = 0.5
 LEAST_STOP_WORDS = 0.2
 LONG_WORDS = 15
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French and Spanish, then of languages that share so many
+# of these that only some of their blocks would seem dense: Portuguese, Italian, Dutch, Danish, Norwegian, Swedish.
 STOP_WORDS = frozenset("""
 a an and are as at be by for from has he in is it its of on that the this to was were will with
 aber als auf aus bei das dem den der des die ein eine einer es für ich im in ist mit nicht sich sie sind und von war
 wie zu au aux avec ce ces dans de des du elle en est et il je la le les mais ne nous ou par pas plus pour que qui se
 son sur un une vous al como con del el ella en entre era es esta este la las lo los más no para pero por que se sin
 son su sus un una y
+ao as com como da das do dos e em foi mais mas na nas no nos não o os ou para por que se seu sua um uma é
+al alla che con da dal dei del della di e gli i il in la le lo ma nel nella non o per più si sono un una è
+aan als bij dat de die door een en er het in is met naar niet om ook op te uit van voor was werd zijn
+af att av den det en er ett for fra från för har i ikke inte med och og om på sig som til till var är
 """.split())
 # Elements whose text is never shown or never part of an article.
 UNREAD = frozenset(["script", "style", "noscript", "template", "svg", "math", "iframe", "object", "title",
@@ -47,6 +53,9 @@ OUTSIDE_NAMES = re.compile(
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|respond|search|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+
 
 class _Blocks(HTMLParser):
     """Collects (text, characters in links, outside, in article) of each block in page order."""
@@ -112,13 +121,18 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
+def length_in_words(text: str) -> int:
+    """Words of ``text``; in scripts without spaces two characters count as one."""
+    return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
+
+
 def first_label(text: str, linked: int, outside: bool, in_article: bool) -> bool | None:
     """True for main text, False for the rest, None where a short block says too little."""
     if outside or linked > MOST_LINKED * len(text):
         return False
     words = text.lower().split()
     dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
-    if len(words) >= LONG_WORDS:
+    if length_in_words(text) >= LONG_WORDS:
         return True if dense or in_article else False
     return True if dense and in_article else None
 
@@ -137,6 +151,11 @@ def main_text(html: str | None) -> str:
     if marked:
         blocks = [b for b in blocks if b[3]]
     labels = [first_label(*block) for block in blocks]
+    sparse = [at for at, (text, linked, outside, _) in enumerate(blocks)
+              if labels[at] is False and not outside and linked <= MOST_LINKED * len(text)]
+    if sum(len(blocks[at][0]) for at in sparse) > sum(len(b[0]) for b, label in zip(blocks, labels) if label):
+        for at in sparse:
+            labels[at] = True
     before, after, last = [], [None] * len(labels), None
     for at, label in enumerate(labels):
         last = (at, label) if label is not None else last

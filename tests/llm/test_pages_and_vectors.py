@@ -63,3 +63,21 @@ def test_top_products_equal_brute_force(spark):
         best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[query]) if i != query)[:5]
         assert sorted(got[query]) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
     assert nearest.top_products(data.where("false"), data.where("false")).count() == 0
+
+
+# Made-up pages without <article>, in languages of which no function words are listed.
+@pytest.mark.parametrize("paragraphs", [
+    ["Wczoraj wieczorem mieszkańcy miasteczka zebrali się przed ratuszem, żeby wspólnie obejrzeć nowy zegar, który "
+     "rzemieślnicy naprawiali przez ponad dwa lata.",
+     "Burmistrz podziękował wszystkim, którzy pomogli zebrać pieniądze, oraz zapowiedział kolejne prace przy wieży "
+     "jeszcze przed nadejściem zimy."],
+    ["Вчера вечером жители городка собрались перед ратушей, чтобы вместе посмотреть новые часы, которые мастера "
+     "чинили больше двух лет подряд.", "Работы продолжатся весной."],
+    ["昨天晚上，小镇的居民聚集在市政厅前，一起观看工匠们花了两年多时间才修好的新钟。", "市长感谢了所有帮助筹集资金的人，并宣布冬天到来之前还会继续修缮塔楼。"],
+])
+def test_main_text_in_other_languages(paragraphs):
+    links = "".join(f"<li><a href=/{i}>{paragraphs[0][:20]}</a></li>" for i in range(9))
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    notice = f"<div><p>{PROSE}</p></div>"
+    assert pages.main_text(f"<ul>{links}</ul><div>{body}</div><footer>{PROSE}</footer>") == "\n".join(paragraphs)
+    assert "\n".join(paragraphs) in pages.main_text(f"<div>{body * 2}</div>{notice}")
