@@ -197,6 +197,17 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
-    """``docs`` without the near copies of a document with a smaller doc_id."""
-    kept = near_duplicates(docs, width, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` without the near copies of a document with a smaller doc_id.
+
+    Rows with the same doc_id and text are one document, and one of them stays. Rows without a
+    doc_id are documents too; they come after all others.
+    """
+    # Names a document by what it holds, as doc_id may be missing or used for several texts.
+    row = F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = (docs.select(row.alias("_row"), "doc_id").distinct().join(groups, "_row")
+            .groupBy("component_id").agg(first).select("first._row"))
+    return (docs.withColumn("_row", row).dropDuplicates(["_row"])
+            .join(kept, "_row", "left_semi").select(*docs.columns))

@@ -221,3 +221,14 @@ def test_long_texts_without_suspect_words_are_clean(spark):
     assert got[1] == got[3] == 0 and got[2] >= 0.5
     only_toxic = toxicity.fit(texts[1::2], np.ones(100, dtype=int))
     assert toxicity.keep_clean(docs, only_toxic).count() == 0
+
+
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (None, b), (None, c), (None, c + " end"), (4, None), (4, None),
+            (5, a), (5, d)]
+    kept = jaccard.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sum(r.doc_id is None and r.text.startswith(c) for r in kept) == 1
+    assert sorted((r.doc_id, r.text or "") for r in kept if r.doc_id) == [(1, a), (3, b), (4, ""), (5, d)]
+    assert len(kept) == 5
