@@ -1,26 +1,32 @@
 """SentencePiece encoding with seeded merge dropout, and lossless decoding.
 
-Encoding merges the best-scored pair of neighbours first, from an agenda. A keyed hash of the
-seed, the word and the merge decides whether a candidate is skipped, so each seed gives another
+Encoding merges the best-scored pair of neighbours first, from an agenda. A keyed hash tells how
+many candidates are merged before one is skipped. Its key holds the seed, the word and a variant
+number, which is drawn anew wherever a word occurs: occurrences of one word differ, each seed gives another
 segmentation, every task gives the same one, and all of them decode to the text.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.llm import tokens
+
 DROPOUT = 0.1
 CACHED_WORDS = 250_000
+VARIANT_BITS = 6  # a word is split in up to 64 ways, few enough to remember those of frequent words
 SPACE = "▁"
 # Stands for a literal U+2581 while encoding; no valid text holds a lone surrogate.
 LITERAL_SPACE_MARK = "\ud800"
@@ -41,24 +47,33 @@ class PieceCodec:
         usual = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self._ids = {model.id_to_piece(i): i for i in usual}
         self._ranks = {model.id_to_piece(i): -model.get_score(i) for i in usual}
-        self._skip_below, self._seed = int(dropout * (1 << 64)), seed
-        self._known: dict[str, bytes] = {}
-
-    def _segment(self, word: str) -> list[str]:
-        """Pieces of one word after all merges that are not skipped."""
+        self._seed, self._drops = seed, dropout > 0
+        self._per_log = 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
+        self._known: dict[tuple[str, int], bytes] = {}
+        self._unskipped: dict[str, tuple[int, bytes]] = {}  # merges and ids of words without a skip
+
+    def _merges_before_skip(self, word: str, variant: int, skips: int) -> int:
+        """Geometric, as if each candidate were skipped with the chance of ``dropout``."""
+        key = b"%d,%d;" % (variant, skips) + word.encode("utf-8", "surrogatepass")
+        return int(math.log((xxhash.xxh64_intdigest(key, self._seed) + 1) / (1 << 64)) * self._per_log)
+
+    def _segment(self, word: str, variant: int, merges: int) -> list[str]:
+        """Pieces of one word after all merges that are not skipped; the first ``merges`` are not."""
         ranks, size = self._ranks, len(word)
         ends = list(range(1, size + 1))  # end of the symbol that starts here; 0 once merged away
         before = list(range(-1, size - 1))
         agenda = [(ranks[p], i, i + 1, i + 2) for i in range(size - 1) if (p := word[i:i + 2]) in ranks]
         heapq.heapify(agenda)
-        key = word.encode("utf-8", "surrogatepass") if self._skip_below else b""
+        skips = 0
         while agenda:
             _, left, middle, end = heapq.heappop(agenda)
             if ends[left] != middle or middle >= size or ends[middle] != end:
                 continue
-            if self._skip_below and xxhash.xxh64_intdigest(b"%d,%d,%d;" % (left, middle, end) + key,
-                                                           self._seed) < self._skip_below:
+            if not merges:
+                skips += 1
+                merges = self._merges_before_skip(word, variant, skips)
                 continue
+            merges -= 1
             ends[left], ends[middle] = end, 0
             if end < size:
                 before[end] = left
@@ -72,17 +87,31 @@ class PieceCodec:
             at = ends[at]
         return found
 
-    def _encode_word(self, word: str) -> bytes:
-        ids = []
-        for piece in self._segment(word):
+    def _encode_word(self, word: str, variant: int) -> bytes:
+        merges = self._merges_before_skip(word, variant, 0) if self._drops else len(word)
+        needed, unskipped = self._unskipped.get(word, (len(word), b""))
+        if merges >= needed and unskipped:
+            return unskipped
+        ids, found = [], self._segment(word, variant, merges)
+        for piece in found:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
                 raw = piece.replace(LITERAL_SPACE_MARK, SPACE).encode("utf-8", "surrogatepass")
                 ids += [self._byte_ids[b] for b in raw]
-        return b"".join(i.to_bytes(4, "little") for i in ids)
-
-    def encode(self, text: str) -> bytes:
+        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        if self._drops and merges >= len(word) - 1:
+            self._unskipped[word] = len(word) - len(found), packed
+        return packed
+
+    def _variants(self, doc_id: int, count: int) -> list[int]:
+        """The variant of each of a document's words, by its place."""
+        if not self._drops:
+            return [0] * count
+        document = tokens.mixed(np.array([doc_id], dtype=np.int64).view(np.uint64), self._seed)
+        return (tokens.mixed(document + np.arange(count, dtype=np.uint64)) >> np.uint64(64 - VARIANT_BITS)).tolist()
+
+    def encode(self, text: str, doc_id: int = 0) -> bytes:
         """The text's piece ids; an empty text has none."""
         if not text:
             return b""
@@ -90,9 +119,11 @@ class PieceCodec:
         known = self._known
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in {w for w in words if w not in known}:
-            known[word] = self._encode_word(word)
-        return b"".join([known[w] for w in words])
+            self._unskipped.clear()
+        drawn = list(zip(words, self._variants(doc_id, len(words))))
+        for word in {w for w in drawn if w not in known}:
+            known[word] = self._encode_word(*word)
+        return b"".join([known[w] for w in drawn])
 
     def decode(self, ids: bytes) -> str:
         """The text that gave ``ids``, whatever was skipped."""
@@ -114,7 +145,7 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = DROPOUT, se
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared_codec(model_path, dropout, seed)
         for batch in batches:
-            ids = [codec.encode(text.as_py() or "") for text in batch.column(1)]
+            ids = [codec.encode(text.as_py() or "", doc_id.as_py() or 0) for doc_id, text in zip(*batch.columns)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())],
                                              names=["doc_id", "piece_ids"])
 

@@ -232,3 +232,13 @@ def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
     assert sum(r.doc_id is None and r.text.startswith(c) for r in kept) == 1
     assert sorted((r.doc_id, r.text or "") for r in kept if r.doc_id) == [(1, a), (3, b), (4, ""), (5, d)]
     assert len(kept) == 5
+
+
+def test_occurrences_of_one_word_are_split_in_several_ways(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    same = spark.createDataFrame([(i, " ".join(["international"] * 50)) for i in range(4)], "doc_id long, text string")
+    first, again = ({r.doc_id: bytes(r.piece_ids) for r in pieces.encode_pieces(rows, path, 0.2, 1).collect()}
+                    for rows in (same, same.repartition(3)))
+    assert first == again and len(set(first.values())) == 4
+    codec = pieces.PieceCodec(path, 0.2, 1)
+    assert len({codec.encode("international", doc_id) for doc_id in range(200)}) > 5
