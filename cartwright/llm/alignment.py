@@ -1,7 +1,6 @@
 """Align the tokens of two vocabularies over a corpus and score how firmly they belong together.
 
-Both tokenizers cut a text at the same white space, so each distinct chunk is aligned once. Where
-tokens of both end at the same byte, the text falls into groups; tokens whose bytes overlap are
+Where tokens of both end at the same byte, a text falls into groups; tokens whose bytes overlap are
 linked. An inverted index keeps, for each pair of linked ids, compressed bitmaps of the documents
 that hold it, one per block of documents, and planes of bits that tell how often. Counting the
 bits gives a pair's weight in the corpus, and the postings carry it back to the documents.
@@ -11,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -21,21 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm.packing import SPLIT, WHITE
+from cartwright.llm.packing import SPLIT
 from cartwright.operators.joins import lookup_join
 from cartwright.session import new_run_dir
 
 SECOND_BITS = 20  # a pair of ids is one number: the second in the lowest bits
 BLOCK_DOCS = 1 << 16  # documents are numbered by 16 bits within a block
 BLOCK_POSTINGS = 2_000_000  # a block ends once it holds so many
-CACHED_CHUNKS = 200_000
 LINKED = "block string, doc int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 POSTINGS = "pair long, holders int, links long, docs binary, planes binary"
 
-# Chunks start with white space and go on to the next lone space or line break within the text.
-_OTHER = WHITE.replace(" ", "").replace("\n", "")
-CHUNKS = re.compile(rf"[{WHITE}]+[^{WHITE}]*(?:(?:[{WHITE}]{{2,}}|[{_OTHER}]|[ \n]\Z)[^{WHITE}]*)*")
-
 
 class PairAligner:
     """Aligns texts under a byte-level vocabulary file (first) and a SentencePiece model (second).
@@ -59,57 +52,52 @@ class PairAligner:
         self.second_bytes = [
             bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))]
-        self.known: dict[str, tuple[int, int, int, bytes, bytes] | None] = {}
-
-    def align(self, chunk: str) -> tuple[int, int, int, bytes, bytes] | None:
-        """Tokens of both, groups, linked pairs and the groups as text; None if bytes get lost."""
-        first = self.first.encode_ordinary(chunk)
-        if chunk[0] == " ":
-            second = self.second.encode(chunk[1:])
-        else:
-            second = self.second.encode(chunk)[1:]  # without the space that the model puts in front
-        pieces = [self.second_bytes[i] for i in second]
-        parts = self.first.decode_tokens_bytes(first)
-        data = chunk.encode()
-        if b"".join(pieces) != data or b"".join(parts) != data:
-            return None
-        pairs, groups, a, b, a_from, b_from, a_end, b_end = [], [], 0, 0, 0, 0, len(parts[0]), len(pieces[0])
-        while True:
-            pairs.append((first[a] << SECOND_BITS) + second[b])
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, first[a_from:a + 1]))}|{','.join(map(str, second[b_from:b + 1]))}")
-                a_from, b_from = a + 1, b + 1
-                if a_from == len(first):
-                    break
-            step_a, step_b = a_end <= b_end, b_end <= a_end
-            if step_a:
-                a += 1
-                a_end += len(parts[a])
-            if step_b:
-                b += 1
-                b_end += len(pieces[b])
-        return len(first), len(second), len(groups), np.array(pairs, dtype="<i8").tobytes(), ";".join(groups).encode()
-
-    def text(self, text: str | None) -> tuple[int, int, int, np.ndarray, str]:
-        """As ``align`` for a space and the whole text, with the groups' digest; zeros without tokens."""
-        found = []
-        if text:
-            chunks = CHUNKS.findall(" " + text)
-            if len(self.known) > CACHED_CHUNKS:
-                self.known.clear()
-            for chunk in set(chunks).difference(self.known):
-                self.known[chunk] = self.align(chunk)
-            found = [self.known[chunk] for chunk in chunks]
-        if not found or None in found:
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.first_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        most = max(len(self.first_sizes), len(self.second_sizes))
+        width = len(str(most))
+        # Decimal digits of every id, with room for the sign that follows.
+        self.digits = np.array([str(i).encode() for i in range(most)], dtype=f"S{width + 1}").view(np.uint8).reshape(most, -1)
+
+    def align(self, text: str | None) -> tuple[int, int, int, np.ndarray, str]:
+        """Tokens of both over a space and the text, groups, linked pairs, and the groups' digest.
+
+        All are zero or empty without text, and where the second vocabulary loses bytes.
+        """
+        whole = f" {text or ''}"
+        second = self.second.encode(whole[1:])
+        if not text or b"".join(map(self.second_bytes.__getitem__, second)) != whole.encode():
             return 0, 0, 0, np.zeros(0, dtype=np.int64), ""
-        n_a, n_b, n_groups, pairs, groups = zip(*found)
-        return (sum(n_a), sum(n_b), sum(n_groups), np.frombuffer(b"".join(pairs), dtype="<i8"),
-                sha256(b";".join(groups)).hexdigest())
+        first, second = self.first.encode_to_numpy(whole).astype(np.int64), np.array(second)
+        first_ends, second_ends = np.cumsum(self.first_sizes[first]), np.cumsum(self.second_sizes[second])
+        ended = np.zeros((2, first_ends[-1] + 1), dtype=bool)
+        ended[0, first_ends], ended[1, second_ends] = True, True
+        # Between two neighbouring ends lie the common bytes of one token of each side.
+        ended = ended[:, ended.any(axis=0)]
+        first_at, second_at = np.cumsum(ended, axis=1) - ended
+        both = np.flatnonzero(ended.all(axis=0))
+        pairs = (first[first_at] << SECOND_BITS) + second[second_at]
+        return (len(first), len(second), len(both), pairs,
+                sha256(self.groups_text(first, second, first_at[both], second_at[both])).hexdigest())
+
+    def groups_text(self, first: np.ndarray, second: np.ndarray, first_last: np.ndarray,
+                    second_last: np.ndarray) -> bytes:
+        """``a1,a2|b1;a3|b2,b3``: the ids of each group, whose last tokens are given."""
+        first_counts, second_counts = np.diff(first_last, prepend=-1), np.diff(second_last, prepend=-1)
+        first_places = np.arange(len(first)) + np.repeat(second_last + 1 - second_counts, first_counts)
+        second_places = np.arange(len(second)) + np.repeat(first_last + 1, second_counts)
+        shown = np.empty((len(first) + len(second), self.digits.shape[1]), dtype=np.uint8)
+        shown[first_places], shown[second_places] = self.digits[first], self.digits[second]
+        shown[:, -1] = ord(",")
+        shown[first_places[first_last], -1] = ord("|")
+        shown[second_places[second_last], -1] = ord(";")
+        return shown[shown > 0].tobytes()[:-1]
 
 
 @lru_cache(maxsize=1)
 def shared_aligner(first_path: str, second_path: str) -> PairAligner:
-    """One aligner, and one cache, for all tasks that a worker process runs."""
+    """One aligner for all tasks that a worker process runs."""
     return PairAligner(first_path, second_path)
 
 
@@ -205,7 +193,7 @@ def index_pairs(docs: DataFrame, first_path: str, second_path: str, folder: str)
         postings = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                n_a, n_b, n_groups, links, groups = aligner.text(text.as_py())
+                n_a, n_b, n_groups, links, groups = aligner.align(text.as_py())
                 pairs, times = np.unique(links, return_counts=True)
                 rows.append((doc_id, n_a, n_b, n_groups, len(links), groups))
                 found.append((pairs, times))
