@@ -30,6 +30,7 @@ PAYLOAD_FIELDS: dict[str, dict[str, T.DataType]] = {
                  "comments": T.StringType()},
     "gift_cards": {"id": T.LongType(), "customer_id": T.LongType(), "balance": T.DoubleType(),
                    "issued_at": T.StringType()},
+    "order_events": {"order_id": T.LongType(), "customer_id": T.LongType(), "event_type": T.StringType()},
 }
 KNOWN_TABLES = ("customers", "orders", "feedback")
 CHANGE_META = ("lsn", "op", "batch_no", "committed_at", "tx_id")

@@ -2,7 +2,7 @@
 
 A transform receives the feed's changes (one row per lsn, first delivery) and may alter a
 record or return several records, possibly for other tables. Each output row is a record
-``(table_name, payload)`` with the change's lsn, op and batch_no carried along.
+``(table_name, payload)`` with the change's lsn, op, batch_no and row id carried along.
 
 Two ways to write one:
 
@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import derive_username
-from cartwright.operators.changes import first_deliveries
+from cartwright.operators.changes import first_deliveries, payload_id
 from cartwright.sources.tables import read_table
 
-RECORD_COLUMNS = ("lsn", "op", "batch_no", "source_table", "table_name", "payload")
-RECORD_SCHEMA = ("lsn bigint, op string, batch_no int, source_table string, table_name string, "
+RECORD_COLUMNS = ("lsn", "op", "batch_no", "source_table", "source_id", "table_name", "payload")
+RECORD_SCHEMA = ("lsn bigint, op string, batch_no int, source_table string, source_id bigint, table_name string, "
                  "payload string")
 PAYLOAD_MAP = "map<string, variant>"
 
@@ -41,7 +41,7 @@ def fan_out(changes: DataFrame, records: list[Column]) -> DataFrame:
     """Each change becomes its non-null records (null entries drop the record)."""
     kept = F.filter(F.array(*records), lambda r: r.isNotNull())
     return changes.select("lsn", "op", "batch_no", F.col("table_name").alias("source_table"),
-                          F.inline(kept))
+                          payload_id().alias("source_id"), F.inline(kept))
 
 
 def with_payload_field(payload: Column, name: str, value: Column) -> Column:
@@ -77,6 +77,11 @@ def username_and_order_events(changes: DataFrame) -> DataFrame:
     ])
 
 
+def pass_through(changes: DataFrame) -> DataFrame:
+    """The transform that leaves every change as it is."""
+    return fan_out(changes, [record(F.col("table_name"), F.col("payload"))])
+
+
 def python_record_transform(fn: Callable[[dict], list[dict]]) -> Callable[[DataFrame], DataFrame]:
     """Wrap a per-record Python function as a transform run with ``mapInPandas``.
 
@@ -89,10 +94,13 @@ def python_record_transform(fn: Callable[[dict], list[dict]]) -> Callable[[DataF
             for row in batch.itertuples(index=False):
                 change = {"table_name": row.table_name, "op": row.op, "lsn": row.lsn,
                           "batch_no": row.batch_no, "payload": json.loads(row.payload)}
+                source_id = change["payload"].get("id")
                 for rec in fn(change):
-                    out.append((row.lsn, row.op, row.batch_no, row.table_name, rec["table_name"],
+                    out.append((row.lsn, row.op, row.batch_no, row.table_name, source_id, rec["table_name"],
                                 json.dumps(rec["payload"], ensure_ascii=False, separators=(",", ":"))))
-            yield pd.DataFrame(out, columns=list(RECORD_COLUMNS))
+            records = pd.DataFrame(out, columns=list(RECORD_COLUMNS))
+            # Snapshot rows have no lsn or batch_no, so these stay integers that may be missing.
+            yield records.astype({"lsn": "Int64", "batch_no": "Int32", "source_id": "Int64"})
 
     def transform(changes: DataFrame) -> DataFrame:
         return changes.select("lsn", "op", "batch_no", "table_name", "payload").mapInPandas(run, RECORD_SCHEMA)

@@ -56,6 +56,8 @@ SRC_FEEDBACK = _schema("id bigint, order_id bigint, feedback_comment string, rat
 CHANGE_FEED = _schema(
     "lsn bigint, tx_id bigint, committed_at timestamp_ntz, table_name string, op string, "
     "payload string, batch_no int")
+# The outlet shop's changes: a database of its own, with unrelated ids and log positions.
+OUTLET_FEED = CHANGE_FEED
 
 TABLES: dict[str, T.StructType] = {
     "orders_raw": ORDERS_RAW,
@@ -66,6 +68,7 @@ TABLES: dict[str, T.StructType] = {
     "src_orders": SRC_ORDERS,
     "src_feedback": SRC_FEEDBACK,
     "change_feed": CHANGE_FEED,
+    "outlet_feed": OUTLET_FEED,
 }
 
 # Destination shapes of the replicated source tables.

@@ -1,26 +1,32 @@
-"""Start a streaming query over everything available and wait for it to finish."""
+"""Run a streaming query over what is available, or keep it running."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
-def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  name: str | None = None) -> None:
-    """Process all currently available input with ``handler`` per micro-batch, then stop.
+def start_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                 name: str | None = None, every: float | None = None) -> StreamingQuery:
+    """Start ``handler`` on each micro-batch; rerunning with the same checkpoint resumes.
 
-    ``availableNow`` honours the source's per-trigger limits, so large inputs still arrive in
-    several bounded micro-batches; rerunning with the same checkpoint resumes after the last
-    committed batch.
+    Without ``every`` the query ends with the input now available. ``availableNow`` honours the
+    source's per-trigger limits, so large inputs still arrive in several bounded micro-batches.
+    With ``every`` it looks for new input that many seconds apart until it is stopped.
     """
-    writer = (stream.writeStream.foreachBatch(handler)
-                    .option("checkpointLocation", checkpoint)
-                    .trigger(availableNow=True))
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    return writer.start()
+
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  name: str | None = None) -> None:
+    """Process all currently available input with ``handler`` per micro-batch, then stop."""
+    query = start_stream(stream, handler, checkpoint, name)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
