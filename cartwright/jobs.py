@@ -6,10 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.plans import (audits, event_transforms, models, replication, reports, sentiment,
+from cartwright.plans import (audits, event_transforms, history, models, replication, reports, sentiment,
                               source_jobs)
 from cartwright.streaming import models as stream_models
 from cartwright.streaming import replication as stream_replication
+from cartwright.streaming import shop
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -84,7 +85,18 @@ JOBS: dict[str, Job] = {
     "replication_batch_lag": replication.replication_batch_lag,
     "status_dwell_times": replication.status_dwell_times,
     "custom_event_transform": event_transforms.custom_event_transform,
+    # Histories.
+    "orders_by_country_at_purchase": history.orders_by_country_at_purchase,
+    "order_backlog_by_day": history.order_backlog_by_day,
+    "customer_field_changes": history.customer_field_changes,
+    "erase_deleted_customers": history.erase_deleted_customers,
+    "compact_change_history": history.compact_change_history,
+    "feedback_after_delivery": history.feedback_after_delivery,
+    "deleted_customer_history": history.deleted_customer_history,
+    "final_result_changes": history.final_result_changes,
     # Change feed and raw tables, streaming.
+    "replicate_shop_with_transform": shop.replicate_shop_with_transform,
+    "backfill_replicated_table": shop.backfill_replicated_table,
     "replicate_customers": stream_replication.replicate_customers,
     "replicate_orders": stream_replication.replicate_orders,
     "replicate_feedback": stream_replication.replicate_feedback,
