@@ -25,6 +25,7 @@ from cartwright.plans.reports import MODELS_SQL as REPORT_MODELS_SQL
 from cartwright.session import new_run_dir
 from cartwright.sources.csv_exports import read_csv_export
 from cartwright.sources.tables import read_table
+from cartwright.sources.table_group import TableGroup
 from cartwright.sources.versioned import VersionedTable
 
 # The moment the three exports were taken; events derived from them are stamped with it.
@@ -260,20 +261,21 @@ EXPORT_LOAD_ORDER = (
 def load_exports(spark: SparkSession, files: Mapping[str, str], dest: str) -> DataFrame:
     """Load the customers, orders and feedback CSV exports into typed tables.
 
-    ``files`` maps each table to its CSV path. Tables load parents first; each load replaces
-    the table's earlier contents as a new version. Feedback is read in file column order,
-    its comment column renamed, and stored as id, order_id, rating, comments. Returns the
-    rows loaded per table, counted from the published tables.
+    ``files`` maps each table to its CSV path. Tables load parents first, and one commit puts all
+    of them in place of their earlier contents: a load that stops halfway leaves the old tables,
+    so no orders ever stand beside customers of another export. Feedback is read in file column
+    order, its comment column renamed, and stored as id, order_id, rating, comments. Returns the
+    rows loaded per table, counted from the published tables, which ``TableGroup(spark, dest)`` reads.
     """
-    loaded = {}
+    tables = TableGroup(spark, dest)
+    change = tables.change()
     for name, schema in EXPORT_LOAD_ORDER:
         df = read_csv_export(spark, files[name], schema)
         if name == "feedback":
             df = df.withColumnRenamed("feedback_comment", "comments").select(*FEEDBACK_COLUMNS)
-        table = VersionedTable(spark, dest, name)
-        table.publish(df)
-        loaded[name] = table.read()
-    return row_counts(loaded)
+        change.replace(name, df)
+    change.commit()
+    return row_counts({name: tables.read(name) for name, _ in EXPORT_LOAD_ORDER})
 
 
 def load_csv_exports(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:

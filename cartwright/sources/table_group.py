@@ -24,9 +24,20 @@ from pyspark.sql import types as T
 from cartwright.sources.tables import read_if_written
 
 BUCKET = "_bucket"
+BUCKETS = 16
 COMMITS = "version long, batch_id long, committed_at timestamp_ntz, tables string"
 
 
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """The bucket of a row by a hash of its key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(rows: DataFrame, bucket: Column) -> list[int]:
+    """The buckets that ``rows`` fall into: a short list, whatever the number of rows."""
+    return [r[0] for r in rows.select(bucket).distinct().collect()]
+
+
 class TableGroup:
     """The tables below ``root`` as of their newest common version."""
 
@@ -69,14 +80,11 @@ class GroupChange:
 
         Columns new to the table are null in its older rows.
         """
-        rows = rows.withColumn(BUCKET, bucket).persist()
-        try:
-            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-            folder = f"{self.group.root}/{name}/{uuid.uuid4().hex}"
-            if touched:
-                rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        finally:
-            rows.unpersist()
+        rows = rows.withColumn(BUCKET, bucket)
+        folder = self.new_folder(name)
+        rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        written = self.group.spark.read.schema(rows.schema).parquet(folder)
+        touched = [r[0] for r in written.select(BUCKET).distinct().collect()]
         table = self.tables.setdefault(name, {"schema": T.StructType().jsonValue(), "buckets": {}})
         known = {field["name"].lower() for field in table["schema"]["fields"]}
         table["schema"]["fields"] += [field.jsonValue() for field in rows.schema
@@ -85,6 +93,15 @@ class GroupChange:
             kept = [] if replace else table["buckets"].get(number, [])
             table["buckets"][number] = [*kept, f"{folder}/{BUCKET}={number}"]
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table, in place of all that it held."""
+        folder = self.new_folder(name)
+        rows.write.parquet(folder)
+        self.tables[name] = {"schema": rows.schema.jsonValue(), "buckets": {"0": [folder]}}
+
+    def new_folder(self, name: str) -> str:
+        return f"{self.group.root}/{name}/{uuid.uuid4().hex}"
+
     def commit(self, batch_id: int | None = None) -> None:
         """Publish everything written. Without a batch, the last one applied is kept."""
         group = self.group

@@ -1,7 +1,7 @@
 """Publish tables as whole versions on plain Parquet.
 
-A table named ``name`` below ``root`` keeps each version in its own folder
-(``{root}/{name}/v{version}-{random}``) and a commit log (``{root}/{name}/_commits``) with one small
+A table named ``name`` below ``root`` writes each version to its own folder
+(``{root}/{name}/v{version}-{random}``), or adds one to those of the version before, and a commit log (``{root}/{name}/_commits``) with one small
 row per published version. A version becomes visible only when its commit row is written,
 after its data is complete, so readers see either the old or the new table whole and the
 old version stays readable until then. Nothing is overwritten in place: Spark cannot
@@ -37,6 +37,9 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+BETWEEN = "\n"  # between the folders of a version
+
+
 class VersionedTable:
     """A named table published as whole versions below ``root``."""
 
@@ -80,7 +83,7 @@ class VersionedTable:
         if commit is None:
             raise FileNotFoundError(f"table {self.name} has no published version")
         schema = T.StructType.fromJson(json.loads(commit.schema_json))
-        return self.spark.read.schema(schema).parquet(commit.location)
+        return self.spark.read.schema(schema).parquet(*commit.location.split(BETWEEN))
 
     def publish(self, df: DataFrame, batch_id: int | None = None,
                 check: Callable[[DataFrame], None] | None = None) -> int:
@@ -91,29 +94,46 @@ class VersionedTable:
         commit; if it raises, the current version stays.
         """
         last = self.latest_commit()
-        if batch_id is None:
-            batch_id = None if last is None else last.batch_id
-        elif self.applied(batch_id):
+        if batch_id is not None and self.applied(batch_id):
             return last.version
-        version = 0 if last is None else last.version + 1
-        location = f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(location)
-        written = self.spark.read.schema(df.schema).parquet(location)
+        location = self._write(df)
         if check is not None:
-            check(written)
-        row = (version, location, df.schema.json(),
-               datetime.datetime.now(datetime.UTC).replace(tzinfo=None), batch_id)
+            check(self.spark.read.schema(df.schema).parquet(location))
+        return self._commit(location, df.schema, batch_id)
+
+    def _next(self) -> int:
+        last = self.latest_commit()
+        return 0 if last is None else last.version + 1
+
+    def _write(self, df: DataFrame) -> str:
+        location = f"{self.path}/v{self._next():012d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(location)
+        return location
+
+    def _commit(self, location: str, schema: T.StructType, batch_id: int | None = None) -> int:
+        last, version = self.latest_commit(), self._next()
+        if batch_id is None and last is not None:
+            batch_id = last.batch_id
+        row = (version, location, schema.json(), datetime.datetime.now(datetime.UTC).replace(tzinfo=None), batch_id)
         commit = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
         self._latest = Row(**dict(zip(COMMIT_SCHEMA.names, row)))
         if self.view:
-            written.createOrReplaceTempView(self.view)
+            self.read().createOrReplaceTempView(self.view)
         return version
 
     def append(self, rows: DataFrame) -> int:
         """Publish a new version holding the current rows plus ``rows`` (matched by name).
 
-        Columns missing on either side are null, so an append may add columns.
+        Only the new rows are written. Columns missing on either side are null, so an append may
+        add columns; a column that both have keeps its type.
         """
-        combined = rows if not self.exists() else self.read().unionByName(rows, allowMissingColumns=True)
-        return self.publish(combined)
+        last = self.latest_commit()
+        if last is None:
+            return self.publish(rows)
+        schema = T.StructType.fromJson(json.loads(last.schema_json))
+        kinds = {field.name.lower(): field.dataType for field in schema}
+        rows = rows.select(*[F.col(f"`{f.name}`").cast(kinds.get(f.name.lower(), f.dataType)).alias(f.name)
+                             for f in rows.schema])
+        schema = T.StructType([*schema, *[f for f in rows.schema if f.name.lower() not in kinds]])
+        return self._commit(last.location + BETWEEN + self._write(rows), schema)

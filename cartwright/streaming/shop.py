@@ -19,14 +19,13 @@ from cartwright.operators.dedup import first_per_key
 from cartwright.plans import replication as R
 from cartwright.plans.event_transforms import fan_out, pass_through, record, username_and_order_events
 from cartwright.session import new_run_dir
-from cartwright.sources.table_group import GroupChange, TableGroup, union
+from cartwright.sources.table_group import BUCKETS, GroupChange, TableGroup, bucket_of, touched_buckets, union
 from cartwright.sources.tables import stream_table
 from cartwright.streaming.replication import payload_fields
 from cartwright.streaming.runner import run_available, start_stream
 
 Transform = Callable[[DataFrame], DataFrame]
 SNAPSHOT_TABLES = ("customers", "orders", "feedback")
-BUCKETS = 16
 LSN_BITS = 20  # records of about a million neighbouring changes share a bucket
 RECORD_KEY = ("source_table", "source_id", "lsn", "nth")
 
@@ -91,9 +90,8 @@ class DatabaseSink:
         fields, spellings = payload_fields(records, table)
         rows = (C.decode(records, table, fields, ("lsn", "op", "batch_no"), spellings)
                 .withColumn(C.INGESTED_AT, F.localtimestamp()))
-        bucket = F.pmod(F.xxhash64("id"), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-        old = self.group.read(table, touched)
+        bucket = bucket_of("id", self.buckets)
+        old = self.group.read(table, touched_buckets(rows, bucket))
         both = union([rows.withColumn("_new", F.lit(1)), None if old is None else old.withColumn("_new", F.lit(0))])
         last = first_per_key(both, ["id"], [F.col("lsn").desc_nulls_last(), F.col("_new").desc()])
         change.write(table, last.drop("_new"), bucket, replace=True)
@@ -106,8 +104,7 @@ class DatabaseSink:
         rows = (C.decode(numbered, table, fields, RECORD_KEY, spellings)
                 .withColumn(C.INGESTED_AT, F.localtimestamp()))
         bucket = F.coalesce(F.shiftright("lsn", LSN_BITS), F.lit(-1)).cast("int")
-        touched = [r[0] for r in rows.select(bucket).distinct().collect()]
-        old = self.group.read(table, touched)
+        old = self.group.read(table, touched_buckets(rows, bucket))
         if old is not None:
             rows = rows.join(old, C.null_safe_on(rows, old, RECORD_KEY), "left_anti")
         change.write(table, rows, bucket, replace=False)

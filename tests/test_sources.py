@@ -1,6 +1,12 @@
+import glob
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from cartwright.plans import source_jobs
 from cartwright.sources.csv_exports import read_csv_export, write_csv_export
+from cartwright.sources.table_group import GroupChange, TableGroup
 from cartwright.sources.versioned import VersionedTable
 
 SCHEMA = "id bigint, name string, address string, rating int"
@@ -73,3 +79,42 @@ def test_append_publishes_old_and_new_rows_together(spark, scratch):
     rows = sorted(table.read().collect())
     assert [tuple(r) for r in rows] == [(1, "a", None), (2, "b", None), (3, None, "x")]
     assert table.current_version() == 1
+
+
+def test_append_writes_only_the_new_rows(spark, scratch):
+    table = VersionedTable(spark, scratch, "events")
+    table.append(spark.range(1000).withColumn("kind", F.lit("a")))
+    before = {path: os.stat(path).st_mtime_ns for path in glob.glob(f"{scratch}/events/v*/*.parquet")}
+    table.append(spark.createDataFrame([(1000, "b")], "id int, kind string"))
+    added = set(glob.glob(f"{scratch}/events/v*/*.parquet")) - set(before)
+    assert sum(spark.read.parquet(path).count() for path in added) == 1
+    assert VersionedTable(spark, scratch, "events").read().count() == 1001
+
+
+def test_a_reload_that_stops_halfway_leaves_the_old_tables(spark, scratch, monkeypatch):
+    # Made-up exports; the second one has other customers and orders.
+    files = {}
+    for name, rows in (("customers", "id,first_name,last_name,email,address\n{n},Ann,,,\n"),
+                       ("orders", "id,customer_id,status\n1,{n},placed\n"),
+                       ("feedback", "id,order_id,feedback_comment,rating\n1,1,fine,5\n")):
+        for n in (1, 2):
+            files[name, n] = f"{scratch}/{name}{n}.csv"
+            with open(files[name, n], "w", encoding="utf-8") as file:
+                file.write(rows.format(n=n))
+
+    def load(n):
+        return source_jobs.load_exports(spark, {name: path for (name, m), path in files.items() if m == n}, f"{scratch}/t")
+
+    def parents():
+        tables = TableGroup(spark, f"{scratch}/t")
+        return tables.read("customers").first().id, tables.read("orders").first().customer_id
+
+    load(1)
+    replace = GroupChange.replace
+    with monkeypatch.context() as patch:
+        patch.setattr(GroupChange, "replace", lambda self, name, rows: 1 / 0 if name == "orders" else replace(self, name, rows))
+        with pytest.raises(ZeroDivisionError):
+            load(2)
+    assert parents() == (1, 1)
+    load(2)
+    assert parents() == (2, 2)
