@@ -93,6 +93,10 @@ class GroupChange:
             kept = [] if replace else table["buckets"].get(number, [])
             table["buckets"][number] = [*kept, f"{folder}/{BUCKET}={number}"]
 
+    def empty(self, name: str, bucket: int) -> None:
+        """Take all rows out of a bucket."""
+        self.tables.get(name, {"buckets": {}})["buckets"].pop(str(bucket), None)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table, in place of all that it held."""
         folder = self.new_folder(name)
