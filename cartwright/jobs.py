@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.plans import (audits, event_transforms, history, models, replication, reports, sentiment,
-                              source_jobs)
+from cartwright.plans import (audits, event_transforms, history, models, recommendations, replication,
+                              reports, sentiment, source_jobs)
 from cartwright.streaming import models as stream_models
 from cartwright.streaming import replication as stream_replication
 from cartwright.streaming import shop
@@ -50,6 +50,8 @@ JOBS: dict[str, Job] = {
     "customer_lifetime_value": reports.customer_lifetime_value,
     "repeat_purchase_rate": reports.repeat_purchase_rate,
     "order_value_bands": reports.order_value_bands,
+    "customer_master_records": reports.customer_master_records,
+    "products_bought_together": recommendations.products_bought_together,
     # Load audits.
     "primary_key_violations": audits.primary_key_violations,
     "feedback_unique_violations": audits.feedback_unique_violations,

@@ -601,6 +601,38 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity_clusters(M.cleaned_customers(spark, root))
 
 
+def master_records(customers: DataFrame, orders: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per cluster: the newest usable contact data of its members, and all their orders.
+
+    Email, phone and country each come from the member with the latest update that has one, ties
+    to the smaller customer id.
+    """
+    members = customers.filter(F.col("customer_id").isNotNull()).join(
+        clusters.select("customer_id", "cluster_id"), "customer_id")
+    newest = F.struct("latest_updated", -F.col("customer_id"))
+
+    def latest(column: str, usable: F.Column) -> F.Column:
+        return F.max_by(column, F.when(usable, newest))
+
+    contacts = members.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("customers"),
+        latest("cleaned_email", F.col("cleaned_email") != R.INVALID_CUSTOMER).alias("email"),
+        latest("cleaned_phone", F.col("cleaned_phone") != R.UNKNOWN_PHONE).alias("phone"),
+        latest("cleaned_country_code", F.col("cleaned_country_code") != "").alias("country"))
+    per_customer = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), _usd_sum())
+    value = (per_customer.join(clusters, "customer_id").groupBy("cluster_id")
+             .agg(F.sum("orders").alias("orders"), _usd_sum()))
+    return contacts.join(value, "cluster_id", "left").select(
+        *contacts.columns, F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
+        F.coalesce("amount_in_usd", F.lit(0).cast(MONEY_SUM)).alias("amount_in_usd"))
+
+
+def customer_master_records(spark: SparkSession, root: str) -> DataFrame:
+    """One master record per likely person, over all of their accounts."""
+    customers = M.cleaned_customers(spark, root)
+    return master_records(customers, M.cleaned_orders(spark, root), identity_clusters(customers))
+
+
 def country_coverage(customers: DataFrame, country_dim: DataFrame) -> DataFrame:
     """Customers per cleaned country code, and whether the country table knows the code.
 
