@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.plans import (audits, event_transforms, history, models, recommendations, replication,
                               reports, sentiment, source_jobs)
+from cartwright.streaming import merged
 from cartwright.streaming import models as stream_models
 from cartwright.streaming import replication as stream_replication
 from cartwright.streaming import shop
@@ -99,6 +100,7 @@ JOBS: dict[str, Job] = {
     # Change feed and raw tables, streaming.
     "replicate_shop_with_transform": shop.replicate_shop_with_transform,
     "backfill_replicated_table": shop.backfill_replicated_table,
+    "merge_source_databases": merged.merge_source_databases,
     "replicate_customers": stream_replication.replicate_customers,
     "replicate_orders": stream_replication.replicate_orders,
     "replicate_feedback": stream_replication.replicate_feedback,

@@ -263,7 +263,7 @@ last_changes AS (
 """
 
 
-def _replica_sql(table: str, snapshot_sql: str | None, payload_cols: str) -> str:
+def replica_sql(table: str, snapshot_sql: str | None, payload_cols: str) -> str:
     snap = "" if snapshot_sql is None else f"""
 SELECT * FROM ({snapshot_sql}) s
 WHERE s.id NOT IN (SELECT id FROM last_changes WHERE table_name = '{table}')
@@ -275,7 +275,7 @@ SELECT id, {payload_cols} FROM last_changes WHERE table_name = '{table}' AND op
 """
 
 
-REPLICATE_CUSTOMERS_SQL = _replica_sql(
+REPLICATE_CUSTOMERS_SQL = replica_sql(
     "customers",
     "SELECT id, first_name, last_name, email, address, CAST(NULL AS BOOLEAN) AS marketing_opt_in "
     "FROM src_customers",
@@ -285,7 +285,7 @@ REPLICATE_CUSTOMERS_SQL = _replica_sql(
     "json_extract_string(payload, '$.address') AS address, "
     "CAST(json_extract(payload, '$.marketing_opt_in') AS BOOLEAN) AS marketing_opt_in")
 
-REPLICATE_ORDERS_SQL = _replica_sql(
+REPLICATE_ORDERS_SQL = replica_sql(
     "orders", "SELECT id, customer_id, status FROM src_orders",
     "CAST(json_extract_string(payload, '$.customer_id') AS BIGINT) AS customer_id, "
     "json_extract_string(payload, '$.status') AS status")
@@ -295,13 +295,13 @@ SELECT id, order_id, rating, feedback_comment AS comments FROM src_feedback f
 WHERE order_id IS NULL OR id = (SELECT min(id) FROM src_feedback g WHERE g.order_id = f.order_id)
 """
 
-REPLICATE_FEEDBACK_SQL = _replica_sql(
+REPLICATE_FEEDBACK_SQL = replica_sql(
     "feedback", REPAIRED_FEEDBACK_SNAPSHOT_SQL,
     "CAST(json_extract_string(payload, '$.order_id') AS BIGINT) AS order_id, "
     "CAST(json_extract_string(payload, '$.rating') AS INTEGER) AS rating, "
     "json_extract_string(payload, '$.comments') AS comments")
 
-REPLICATE_NEW_TABLES_SQL = _replica_sql(
+REPLICATE_NEW_TABLES_SQL = replica_sql(
     "gift_cards", None,
     "CAST(json_extract_string(payload, '$.customer_id') AS BIGINT) AS customer_id, "
     "CAST(json_extract(payload, '$.balance') AS DOUBLE) AS balance, "
