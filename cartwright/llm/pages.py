@@ -45,6 +45,7 @@ BLOCKS = frozenset("""
 address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
 """.split())
+TEXT_ONLY = frozenset(["button", "select"])  # cannot hold blocks, so an unclosed one ends there
 CLOSED_BY_BLOCK = frozenset(["p", "h1", "h2", "h3", "h4", "h5", "h6"])
 CLOSED_BY_SAME = frozenset(["li", "dt", "dd", "tr", "td", "th"])
 # Words in class, id or role that mark such containers.
@@ -52,84 +53,119 @@ OUTSIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|respond|search|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Names that tell what a container has beside it or how it looks, and an article's own header.
+BESIDE = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no|is)[-_]\S+", re.IGNORECASE)
+OWN_HEADER = re.compile(r"(?:^|(?<=[\s_-]))header(?=$|[\s_-])", re.IGNORECASE)
 
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese characters.
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, characters in links, outside, in article) of each block in page order."""
+    """Collects (text, characters in links, outside, in article, tag, form) of each block in page order.
+
+    ``form`` is the number of the outermost form around the block, whose fate is left to the caller.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []  # block element, outside, in article
+        self.found: list[tuple[str, int, bool, bool, str, int]] = []
+        self.headed: set[int] = set()  # forms that hold an article or a main heading
+        self._forms = 0
+        self._open: list[tuple[str, bool, bool, int]] = []  # block element, outside, in article, form
         self._text: list[str] = []
-        self._linked, self._in_link, self._unread = 0, False, None
+        self._linked, self._link_from, self._unread, self._depth = 0, None, None, 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            _, outside, article = self._open[-1] if self._open else ("", False, False)
-            self.found.append((text, self._linked, outside, article))
-        self._text, self._linked, self._in_link = [], 0, False
+            tag, outside, article, form = self._open[-1] if self._open else ("", False, False, 0)
+            self.found.append((text, self._linked, outside, article, tag, form))
+        self._text, self._linked = [], 0
+
+    def _leave(self, at: int) -> None:
+        """Close the open elements from ``at`` on, and a link that began in one of them."""
+        del self._open[at:]
+        if self._link_from is not None and self._link_from > at:
+            self._link_from = None
 
     def handle_starttag(self, tag, attrs):
+        if self._unread in TEXT_ONLY and tag in BLOCKS:
+            self._unread = None
         if self._unread:
-            return
-        if tag in UNREAD:
-            self._unread = tag
+            self._depth += tag == self._unread
+        elif tag in UNREAD:
+            self._unread, self._depth = tag, 1
         elif tag == "a":
-            self._in_link = True
+            self._link_from = len(self._open)
         elif tag == "br":
             self._text.append(" ")
         elif tag in BLOCKS:
             self._end_block()
             if self._open and (self._open[-1][0] in CLOSED_BY_BLOCK
                                or tag in CLOSED_BY_SAME and self._open[-1][0] == tag):
-                self._open.pop()
+                self._leave(len(self._open) - 1)
             if tag == "hr":
                 return
-            _, outside, article = self._open[-1] if self._open else ("", False, False)
-            names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            outside = (outside or tag in OUTSIDE or tag == "header" and not article
-                       or tag not in ("html", "body", "article", "main") and bool(OUTSIDE_NAMES.search(names))
+            _, outside, article, form = self._open[-1] if self._open else ("", False, False, 0)
+            names = BESIDE.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+            if article and tag in ("header", "div", "h1", "h2", "h3"):
+                names = OWN_HEADER.sub("", names)
+            if tag == "form" and not form:
+                self._forms += 1
+                form = self._forms
+            elif tag in ARTICLE or tag == "h1":
+                self.headed.add(form)
+            outside = (outside or tag in OUTSIDE and tag != "form" or tag == "header" and not article
+                       or tag not in ("html", "body", "article", "main", "form") and bool(OUTSIDE_NAMES.search(names))
                        or any(k == "hidden" for k, _ in attrs))
-            self._open.append((tag, outside, article or tag in ARTICLE))
+            self._open.append((tag, outside, article or tag in ARTICLE, form))
 
     def handle_endtag(self, tag):
         if self._unread:
-            if tag == self._unread:
+            self._depth -= tag == self._unread
+            if not self._depth:
                 self._unread = None
         elif tag == "a":
-            self._in_link = False
+            self._link_from = None
         elif tag in BLOCKS:
             self._end_block()
             for at in range(len(self._open) - 1, -1, -1):
                 if self._open[at][0] == tag:
-                    del self._open[at:]
+                    self._leave(at)
                     break
 
     def handle_data(self, data):
         if not self._unread:
             self._text.append(data)
-            if self._in_link:
+            if self._link_from is not None:
                 self._linked += len(data.strip())
 
     def close(self):
         super().close()
         self._end_block()
 
+    def blocks(self) -> list[tuple[str, int, bool, bool, str]]:
+        """The blocks with forms outside, but for a form around the page: one with its heading and most text."""
+        sizes = {}
+        for text, *_, form in self.found:
+            sizes[form] = sizes.get(form, 0) + len(text)
+        around = {form for form in self.headed if 2 * sizes.get(form, 0) > sum(sizes.values())}
+        return [(text, linked, outside or bool(form) and form not in around, article, tag)
+                for text, linked, outside, article, tag, form in self.found]
+
 
 def length_in_words(text: str) -> int:
     """Words of ``text``; in scripts without spaces two characters count as one."""
     return len(text.split()) + (0 if text.isascii() else len(UNSPACED.findall(text)) // 2)
 
 
-def first_label(text: str, linked: int, outside: bool, in_article: bool) -> bool | None:
+def first_label(text: str, linked: int, outside: bool, in_article: bool, tag: str) -> bool | None:
     """True for main text, False for the rest, None where a short block says too little."""
-    if outside or linked > MOST_LINKED * len(text):
+    if outside:
         return False
+    if linked > MOST_LINKED * len(text):
+        return None if in_article and tag in CLOSED_BY_BLOCK else False
     words = text.lower().split()
     dense = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= LEAST_STOP_WORDS * len(words)
     if length_in_words(text) >= LONG_WORDS:
@@ -140,18 +176,21 @@ def first_label(text: str, linked: int, outside: bool, in_article: bool) -> bool
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty if the page has none.
 
-    Where a page marks its article, only blocks in it count. An open block between two labels
+    Where a page marks its article, only blocks in it count; if more running text lies beside it, it
+    is a teaser, and only the others count. An open block between two labels
     takes the nearer one, the main text's on a tie.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    blocks = parser.found
-    marked = any(article and not outside for _, _, outside, article in blocks)
-    if marked:
-        blocks = [b for b in blocks if b[3]]
+    blocks = parser.blocks()
+    inside = sum(len(text) for text, _, outside, article, _ in blocks if article and not outside)
+    beside = sum(len(block[0]) for block in blocks if not block[3] and first_label(*block))
+    marked = inside > 0 and inside >= beside
+    if inside:
+        blocks = [b for b in blocks if b[3] == marked]
     labels = [first_label(*block) for block in blocks]
-    sparse = [at for at, (text, linked, outside, _) in enumerate(blocks)
+    sparse = [at for at, (text, linked, outside, *_) in enumerate(blocks)
               if labels[at] is False and not outside and linked <= MOST_LINKED * len(text)]
     if sum(len(blocks[at][0]) for at in sparse) > sum(len(b[0]) for b, label in zip(blocks, labels) if label):
         for at in sparse:

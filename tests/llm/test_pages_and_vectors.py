@@ -81,3 +81,27 @@ def test_main_text_in_other_languages(paragraphs):
     notice = f"<div><p>{PROSE}</p></div>"
     assert pages.main_text(f"<ul>{links}</ul><div>{body}</div><footer>{PROSE}</footer>") == "\n".join(paragraphs)
     assert "\n".join(paragraphs) in pages.main_text(f"<div>{body * 2}</div>{notice}")
+
+
+MENU = "<nav><a href=/>Home</a></nav>"
+
+
+# Made-up pages with markup that is common on real sites.
+@pytest.mark.parametrize("html, text", [
+    (f"{MENU}<article><header class='entry-header'><h1>The title</h1></header><p>{PROSE}</p></article>", f"The title\n{PROSE}"),
+    (f"<div class='page has-sidebar'><div><p>{PROSE}</p><p>{PROSE}</p></div><div class=sidebar><p>{PROSE}</p></div></div>",
+     f"{PROSE}\n{PROSE}"),
+    (f"<form id=aspnet>{MENU}<div><h1>{PROSE}</h1><p>{PROSE}</p></div><footer>{PROSE}</footer></form>", f"{PROSE}\n{PROSE}"),
+    (f"<form><p>{PROSE}</p></form><div><h1>The title is on the page</h1><p>{PROSE}</p></div>",
+     f"The title is on the page\n{PROSE}"),
+    (f"<article><h2><a href=/1>A linked title</a></h2><p>{PROSE}</p><p><a href=/2>{PROSE}</a></p><p>{PROSE}</p></article>",
+     f"A linked title\n{PROSE}\n{PROSE}\n{PROSE}"),
+    (f"<article><p>{PROSE}</p><button>Share<p>{PROSE}</p></article>", f"{PROSE}\n{PROSE}"),
+    (f"<article><p>A short teaser.</p></article><div><p>{PROSE}</p><p>{PROSE}</p></div>", f"{PROSE}\n{PROSE}"),
+    (f"<article><svg><svg><text>a</text></svg><text>drawn</text></svg><p>{PROSE}</p></article>", PROSE),
+    (f"<article><p>{PROSE}</p><a href=/3><div>Buy the new one now</div><div>{PROSE}</div></a><p>{PROSE}</p></article>",
+     f"{PROSE}\n{PROSE}"),
+    (f"<article><p><a href=/4>Unclosed link</p><p>{PROSE}</p></article>", f"Unclosed link\n{PROSE}"),
+])
+def test_main_text_on_common_markup(html, text):
+    assert pages.main_text(html) == text
