@@ -7,8 +7,11 @@ A short sketch of parity bits, whose Hamming distance never exceeds the number o
 members, then drops most false candidates, and the sets themselves decide.
 
 Joining all pairs within a group of near copies would grow with the square of the group.
-Instead each set is first compared with the one leader that it shares most blocks with, and
-only sets that are still in different components are then compared with each other.
+Instead every block first has one leader, the set with most blocks in common with others, and
+each round compares the other sets of a block with its leader alone. Sets that linked are one
+component from then on, blocks within one component are done, and a leader leaves its blocks
+when all of them have been compared with it. The few pairs that are left in the end are compared
+with each other.
 """
 
 from __future__ import annotations
@@ -17,20 +20,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm import tokens
 from cartwright.operators.components import connected_components
+from cartwright.operators.joins import lookup_join
 from cartwright.session import new_run_dir
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 # Of two sets at the threshold, each block agrees with a chance of 1/e or more, so this many
-# blocks all miss such a pair in less than one case of a million.
+# blocks all miss such a pair in less than one case of a million. None joins every block.
 JOINED_BLOCKS = 32
-SKETCH_WORDS = 8  # of 64 bits
-SETS = "doc_id long, n_shingles long, node long, keys array<long>, sketch array<long>"
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -57,11 +59,13 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(hashes)
 
 
-def block_keys(members: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarray:
+def block_keys(members: np.ndarray, percent: int, bands: np.ndarray,
+               joined_blocks: int | None = JOINED_BLOCKS) -> np.ndarray:
     """Join keys of a set: its sketch blocks in its own size band and in the one below.
 
     Blocks without a member make no key. Where a band has few blocks the members are dealt out
-    anew several times, so that an agreeing block is not just an empty one.
+    anew several times, so that an agreeing block is not just an empty one. With ``joined_blocks``
+    None all blocks make a key, empty ones too, and no linked pair can be without a common key.
     """
     own = int(np.searchsorted(bands, len(members), side="right")) - 1
     keys = []
@@ -73,14 +77,17 @@ def block_keys(members: np.ndarray, percent: int, bands: np.ndarray) -> np.ndarr
             continue  # only equal sets link, and these are one node already
         for deal in range(-(-12 // blocks)):
             at = (tokens.mixed(members, 7 + deal) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-            kept = np.flatnonzero(at < JOINED_BLOCKS)
+            kept = np.flatnonzero(at < (joined_blocks or blocks))
             kept = kept[np.argsort(at[kept], kind="stable")]
             if not len(kept):
                 continue
             block = at[kept]
             first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-            parity = np.bitwise_xor.reduceat(members[kept], first)
-            keys.append(tokens.mixed(parity ^ tokens.mixed(block[first] + np.uint64(band << 40 | deal << 32), 3)))
+            parity, block = np.bitwise_xor.reduceat(members[kept], first), block[first]
+            if joined_blocks is None and not deal:
+                empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), block)
+                parity, block = np.append(parity, np.zeros_like(empty)), np.append(block, empty)
+            keys.append(tokens.mixed(parity ^ tokens.mixed(block + np.uint64(band << 40 | deal << 32), 3)))
     return np.concatenate(keys) if keys else np.zeros(0, dtype=np.uint64)
 
 
@@ -90,104 +97,172 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values).cast(kind))
 
 
-def document_sets(docs: DataFrame, width: int, percent: int, with_members: bool = False) -> DataFrame:
-    """Per document its set's size, digest (node), join keys and sketch, or size and members.
+def parity_sketch(members: np.ndarray) -> np.ndarray:
+    """One parity bit a member or more, in 64-bit words whose number is a power of two.
 
-    Members are returned as 32-bit hashes, which is exact enough within one pair.
+    XOR of its two halves gives the sketch of half the length, so all lengths can be compared.
     """
+    bits = 64 << max(0, (len(members) - 1) // 64).bit_length()
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    for rows, data, offsets in tokens.text_slices(batches):
+        words, firsts = tokens.word_hashes(data, offsets, fold=True)
+        yield rows, [shingle_set(words[a:b], width) for a, b in zip(firsts[:-1], firsts[1:])]
+
+
+def _digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array(np.array([tokens.mixed(s, 5).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64))
+
+
+def document_sets(docs: DataFrame, width: int, percent: int, joined_blocks: int | None = JOINED_BLOCKS) -> DataFrame:
+    """Per row of ``docs`` (row, doc_id, text) its set's size, digest (node) and join keys."""
     bands = size_bands(percent, 1 << 32)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in tokens.text_slices(batches):
-            words, firsts = tokens.word_hashes(data, offsets, fold=True)
-            sets = [shingle_set(words[a:b], width) for a, b in zip(firsts[:-1], firsts[1:])]
-            columns = [rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                       pa.array(np.array([tokens.mixed(s, 5).sum(dtype=np.uint64) for s in sets],
-                                         dtype=np.uint64).view(np.int64))]
-            names = ["doc_id", "n_shingles", "node"]
-            if with_members:
-                columns.append(_lists([np.unique((s >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                                       for s in sets], pa.int32()))
-                names.append("members")
-            else:
-                bits = [np.bincount((s >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-                        for s in sets]
-                columns += [_lists([block_keys(s, percent, bands).view(np.int64) if len(s)
-                                    else np.zeros(0, dtype=np.int64) for s in sets], pa.int64()),
-                            _lists([np.packbits(b.astype(np.uint8)).view(np.int64) for b in bits], pa.int64())]
-                names += ["keys", "sketch"]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
-
-    schema = "doc_id long, n_shingles long, node long, members array<int>" if with_members else SETS
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(build, schema)
+        for rows, sets in _shingle_sets(batches, width):
+            keys = [block_keys(s, percent, bands, joined_blocks).view(np.int64) for s in sets]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), rows.column(1), pa.array([len(s) for s in sets], pa.int64()), _digests(sets),
+                 _lists(keys, pa.int64())], names=["row", "doc_id", "n_shingles", "node", "keys"])
+
+    return docs.select("row", "doc_id", "text").mapInArrow(
+        build, "row long, doc_id long, n_shingles long, node long, keys array<long>")
+
+
+def set_members(docs: DataFrame, width: int) -> DataFrame:
+    """The set of each row of ``docs`` (text): its digest (node), size, sketch and members."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sets in _shingle_sets(batches, width):
+            yield pa.RecordBatch.from_arrays(
+                [_digests(sets), pa.array([len(s) for s in sets], pa.int64()),
+                 _lists([parity_sketch(s) for s in sets], pa.int64()),
+                 _lists([s.view(np.int64) for s in sets], pa.int64())], names=["node", "n", "sketch", "members"])
+
+    return docs.select("text").mapInArrow(build, "node long, n long, sketch array<long>, members array<long>")
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes and sketches (n, sketch and n_, sketch_) leave room for a link."""
+    def folded(longer: str, other: str) -> Column:
+        half = F.size(other)
+        return F.when(F.size(longer) > half, F.zip_with(
+            F.slice(longer, F.lit(1), half), F.slice(longer, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+        ).otherwise(F.col(longer))
+
+    differing = F.aggregate(F.zip_with(folded("sketch", "sketch_"), folded("sketch_", "sketch"),
+                                       lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    # Sketches more than one doubling apart stay unequal in length, give null, and decide nothing.
+    return ((100 * F.least("n", "n_") >= percent * F.greatest("n", "n_"))
+            & (F.coalesce(differing, F.lit(0)) * (100 + percent) <= (F.col("n") + F.col("n_")) * (100 - percent)))
 
 
 def verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (src, dst) of nodes whose sets link."""
-    left = members.select(F.col("node").alias("src"), F.col("n_shingles").alias("_n"), F.col("members").alias("_m"))
-    both = (pairs.join(left, "src")
-            .join(members.select(F.col("node").alias("dst"), "n_shingles", "members"), "dst"))
-    shared = F.size(F.array_intersect("_m", "members"))
-    return both.where(100 * shared >= percent * (F.col("_n") + F.col("n_shingles") - shared)).select("src", "dst")
+    """The ``pairs`` of nodes (src, dst) whose sets link, with all their columns."""
+    left = members.select(F.col("node").alias("src"), F.col("n").alias("_n"), F.col("members").alias("_m"))
+    right = members.select(F.col("node").alias("dst"), F.col("n").alias("_k"), F.col("members").alias("_o"))
+    shared = F.size(F.array_intersect("_m", "_o"))
+    return (lookup_join(pairs, right, "dst", "inner").join(left, "src")
+            .where(100 * shared >= percent * (F.col("_n") + F.col("_k") - shared)).select(*pairs.columns))
+
+
+def _compared_with_leaders(placed: DataFrame) -> DataFrame:
+    """Rows of blocks with several components, each with the leader of its block."""
+    leaders = (placed.groupBy("key").agg(F.max(F.struct("blocks", "node", "component")).alias("leader"),
+                                         F.min("component").alias("_a"), F.max("component").alias("_b"))
+               .where("_a < _b").select("key", "leader"))
+    return lookup_join(placed, leaders, "key", "inner")
+
+
+def _pairs_apart(placed: DataFrame) -> int:
+    """How many pairs within blocks are in different components."""
+    size = F.col("count").cast("double")
+    apart = (placed.groupBy("key", "component").count().groupBy("key")
+             .agg(((F.sum(size) * F.sum(size) - F.sum(size * size)) / 2).alias("pairs")))
+    return int(apart.agg(F.sum("pairs")).first()[0] or 0)
 
 
-def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
+def linked_components(shared: DataFrame, members: DataFrame, percent: int, folder: str) -> DataFrame:
+    """(node, component) of every node that links with another.
+
+    ``shared`` holds the blocks (key) that each node has in common with others, and how many
+    sets these blocks hold (blocks). Rounds end when the pairs left are no more than these rows,
+    or when a round finds no link.
+    """
+    spark = shared.sparkSession
+    sketches = members.select("node", "n", "sketch")
+    placed, rows, links, turn = shared.withColumn("component", F.col("node")), shared.count(), None, 0
+    while (left := _pairs_apart(placed)) > rows or (left and not turn):
+        turn += 1
+        _compared_with_leaders(placed).write.parquet(f"{folder}/blocks_{turn}")
+        blocks = spark.read.parquet(f"{folder}/blocks_{turn}")
+        pairs = (blocks.where("component <> leader.component")
+                 .select(F.col("node").alias("src"), F.col("leader.node").alias("dst"), "component",
+                         F.col("leader.component").alias("component_")).distinct())
+        pairs = (lookup_join(pairs, sketches.toDF("dst", "n_", "sketch_"), "dst", "inner")
+                 .join(sketches.toDF("src", "n", "sketch"), "src").where(_may_link(percent)).select(*pairs.columns))
+        (verified(pairs, members, percent).select(F.col("component").alias("src"), F.col("component_").alias("dst"))
+         .distinct().write.parquet(f"{folder}/links_{turn}"))
+        found = spark.read.parquet(f"{folder}/links_{turn}")
+        placed = blocks.where("node <> leader.node").drop("leader")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        joined = connected_components(found).toDF("component", "joined")
+        lookup_join(placed, joined, "component").select(
+            "key", "node", "blocks", F.coalesce("joined", "component").alias("component")
+        ).write.parquet(f"{folder}/placed_{turn}")
+        placed = spark.read.parquet(f"{folder}/placed_{turn}")
+
+    apart = placed.select("key", "node", "component").join(sketches, "node")
+    other = apart.select("key", *[F.col(c).alias(f"{c}_") for c in apart.columns if c != "key"])
+    pairs = (apart.join(other, (apart["key"] == other["key"]) & (F.col("node") < F.col("node_"))
+                        & (F.col("component") != F.col("component_")) & _may_link(percent))
+             .select(F.col("node").alias("src"), F.col("node_").alias("dst"), "component", "component_").distinct())
+    (verified(pairs, members, percent).select(F.col("component").alias("src"), F.col("component_").alias("dst"))
+     .write.parquet(f"{folder}/last_links"))
+    last = spark.read.parquet(f"{folder}/last_links")
+    return connected_components(last if links is None else links.unionByName(last))
+
+
+def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT,
+                    joined_blocks: int | None = JOINED_BLOCKS) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of ``docs`` (doc_id, text).
 
     Two documents link when their sets of ``width``-word shingles, A-Z taken as a-z, overlap by
     ``percent`` or more (Jaccard). A component is named by its smallest doc_id. Texts that are
     null or without words link with nothing; those with fewer words are one shingle.
+    ``joined_blocks`` None joins all blocks of the sketches, at a higher cost.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "jaccard")
-    document_sets(docs, width, percent).write.parquet(f"{folder}/sets")
+    # doc_id may be missing or repeated, so rows are found again by what they hold.
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.col("text").cast("string").alias("text"))
+    document_sets(texts, width, percent, joined_blocks).write.parquet(f"{folder}/sets")
     documents = spark.read.parquet(f"{folder}/sets")
     # Equal sets are one node, whatever the number of copies.
     nodes = (documents.where("n_shingles > 0").groupBy("node")
-             .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"),
-                  F.first("keys").alias("keys"), F.first("sketch").alias("sketch")))
-    keyed = nodes.select("node", "first_id", F.explode("keys").alias("key"))
-    leaders = (keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("_last"))
-               .where("leader < _last").select("key", "leader"))
-    shared = keyed.join(leaders, "key")
-    shared.write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-
-    involved = shared.groupBy("node").agg(F.min("first_id").alias("doc_id"))
-    (document_sets(docs, width, percent, with_members=True)
-     .join(involved.select("doc_id", F.col("node").alias("_node")), "doc_id").where("node = _node").drop("_node")
+             .agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("keys").alias("keys")))
+    keyed = nodes.select("node", "row", F.explode("keys").alias("key"))
+    common = keyed.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    keyed.join(common, "key").write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
+    involved = common.groupBy("node").agg(F.min("row").alias("row"), F.sum("sets").alias("blocks"))
+
+    (set_members(texts.join(involved.select("row"), "row", "left_semi"), width)
      .dropDuplicates(["node"]).write.parquet(f"{folder}/members"))
-    members = spark.read.parquet(f"{folder}/members")
-
-    closest = (shared.where("node <> leader").groupBy("node", "leader").count()
-               .groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-               .select(F.col("node").alias("src"), F.col("leader").alias("dst")))
-    verified(closest, members, percent).write.parquet(f"{folder}/first_links")
-    links = spark.read.parquet(f"{folder}/first_links")
-    groups = connected_components(links)
-
-    # What is left: sets that share a block but are not connected yet.
-    placed = (shared.join(groups, "node", "left")
-              .select("key", "node", F.coalesce("component", "node").alias("component")))
-    open_keys = (placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b"))
-                 .where("_a < _b").select("key"))
-    apart = (placed.join(open_keys, "key")
-             .join(nodes.select("node", "n", *[F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)]), "node"))
-    other = apart.select("key", *[F.col(c).alias(f"{c}_") for c in apart.columns if c != "key"])
-    distance = sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"s{i}_"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    left = (apart.join(other, (apart["key"] == other["key"]) & (F.col("node") < F.col("node_"))
-                       & (F.col("component") != F.col("component_"))
-                       & (distance * (100 + percent) <= (F.col("n") + F.col("n_")) * (100 - percent)))
-            .select(F.col("node").alias("src"), F.col("node_").alias("dst")).distinct())
-    verified(left, members, percent).write.parquet(f"{folder}/last_links")
-    groups = connected_components(links.unionByName(spark.read.parquet(f"{folder}/last_links")))
+    shared = common.select("key", "node").join(involved.select("node", "blocks"), "node")
+    groups = linked_components(shared, spark.read.parquet(f"{folder}/members"), percent, folder)
 
     named = nodes.select("node", "first_id").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_node = named.join(smallest, "component").select("node", "component_id")
+    by_node = lookup_join(named, smallest, "component").select("node", "component_id")
     linked = F.when(F.col("n_shingles") > 0, F.col("node"))
-    return (documents.select("doc_id", "n_shingles", linked.alias("node")).join(by_node, "node", "left")
+    return (lookup_join(documents.select("doc_id", "n_shingles", linked.alias("node")), by_node, "node")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
