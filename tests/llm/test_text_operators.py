@@ -242,3 +242,30 @@ def test_occurrences_of_one_word_are_split_in_several_ways(spark):
     assert first == again and len(set(first.values())) == 4
     codec = pieces.PieceCodec(path, 0.2, 1)
     assert len({codec.encode("international", doc_id) for doc_id in range(200)}) > 5
+
+
+def test_near_copies_of_one_text_are_found_through_leaders_and_all_blocks(spark):
+    # Made-up copies of one text with a few changed words each; many pairs of copies do not link directly.
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(5000)}" for _ in range(300)]
+    texts = {0: None, 1: " ".join(base)}
+    for i in range(2, 60):
+        words = list(base)
+        for _ in range(rng.randint(3, 9)):
+            words[rng.randrange(300)] = f"x{rng.randrange(5000)}"
+        texts[i] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    expected = linked_groups({d: t or "" for d, t in texts.items()}, 4, 85)
+    for blocks in (jaccard.JOINED_BLOCKS, None):
+        got = jaccard.near_duplicates(docs, 4, 85, blocks).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
+
+
+def test_a_sketch_never_shows_more_differences_than_the_sets_have():
+    rng = np.random.default_rng(2)
+    for size in (1, 64, 65, 3000):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.append(one[size // 10:], rng.integers(0, 1 << 63, size // 10, dtype=np.uint64))
+        a, b = jaccard.parity_sketch(one), jaccard.parity_sketch(other)
+        assert len(a) == len(b) and 64 * len(a) >= size
+        assert np.bitwise_count((a ^ b).view(np.uint64)).sum() <= len(np.setxor1d(one, other))
