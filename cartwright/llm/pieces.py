@@ -1,9 +1,11 @@
 """SentencePiece encoding with seeded merge dropout, and lossless decoding.
 
-Encoding merges the best-scored pair of neighbours first, from an agenda. A keyed hash tells how
-many candidates are merged before one is skipped. Its key holds the seed, the word and a variant
-number, which is drawn anew wherever a word occurs: occurrences of one word differ, each seed gives another
-segmentation, every task gives the same one, and all of them decode to the text.
+Encoding merges the best-scored pair of neighbours first, from an agenda. Keyed hashes tell how
+many candidates are merged before one is skipped: those of the first two skips are drawn anew
+wherever a word occurs, from the seed, the document and the place, and those of later skips from
+the word and the first two. Occurrences of one word thus differ, but most skip nothing or the
+same merges, and what these give is remembered. Each seed gives another segmentation, every task
+gives the same one, and all of them decode to the text.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import heapq
 import math
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +29,6 @@ from cartwright.llm import tokens
 
 DROPOUT = 0.1
 CACHED_WORDS = 250_000
-VARIANT_BITS = 6  # a word is split in up to 64 ways, few enough to remember those of frequent words
 SPACE = "▁"
 # Stands for a literal U+2581 while encoding; no valid text holds a lone surrogate.
 LITERAL_SPACE_MARK = "\ud800"
@@ -41,9 +43,10 @@ class PieceCodec:
 
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
-        self._bytes_of = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids}
+        bytes_of = {i: model.id_to_piece(i).replace(SPACE, " ").encode() for i in ids}
         self._byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self._bytes_of.update({i: bytes([b]) for b, i in self._byte_ids.items()})
+        bytes_of.update({i: bytes([b]) for b, i in self._byte_ids.items()})
+        self._bytes_of = [bytes_of[i] for i in ids]
         usual = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self._ids = {model.id_to_piece(i): i for i in usual}
         self._ranks = {model.id_to_piece(i): -model.get_score(i) for i in usual}
@@ -52,26 +55,29 @@ class PieceCodec:
         self._known: dict[tuple[str, int], bytes] = {}
         self._unskipped: dict[str, tuple[int, bytes]] = {}  # merges and ids of words without a skip
 
-    def _merges_before_skip(self, word: str, variant: int, skips: int) -> int:
+    def _merges_before_skip(self, word: str, skips: list[int]) -> int:
         """Geometric, as if each candidate were skipped with the chance of ``dropout``."""
-        key = b"%d,%d;" % (variant, skips) + word.encode("utf-8", "surrogatepass")
+        key = b"%d,%d,%d;" % tuple(skips) + word.encode("utf-8", "surrogatepass")
         return int(math.log((xxhash.xxh64_intdigest(key, self._seed) + 1) / (1 << 64)) * self._per_log)
 
-    def _segment(self, word: str, variant: int, merges: int) -> list[str]:
-        """Pieces of one word after all merges that are not skipped; the first ``merges`` are not."""
+    def _segment(self, word: str, merges: int, later: int) -> list[str]:
+        """Pieces of one word after all merges that are not skipped.
+
+        ``merges`` come before the first skip, and ``later`` between it and the second.
+        """
         ranks, size = self._ranks, len(word)
         ends = list(range(1, size + 1))  # end of the symbol that starts here; 0 once merged away
         before = list(range(-1, size - 1))
         agenda = [(ranks[p], i, i + 1, i + 2) for i in range(size - 1) if (p := word[i:i + 2]) in ranks]
         heapq.heapify(agenda)
-        skips = 0
+        first, skips = merges, 0
         while agenda:
             _, left, middle, end = heapq.heappop(agenda)
             if ends[left] != middle or middle >= size or ends[middle] != end:
                 continue
             if not merges:
                 skips += 1
-                merges = self._merges_before_skip(word, variant, skips)
+                merges = later if skips == 1 else self._merges_before_skip(word, [first, later, skips])
                 continue
             merges -= 1
             ends[left], ends[middle] = end, 0
@@ -87,29 +93,36 @@ class PieceCodec:
             at = ends[at]
         return found
 
-    def _encode_word(self, word: str, variant: int) -> bytes:
-        merges = self._merges_before_skip(word, variant, 0) if self._drops else len(word)
+    def _encode_word(self, word: str, skips: int) -> bytes:
+        merges, later = (skips >> 32, skips & 0xFFFFFFFF) if self._drops else (len(word), 0)
         needed, unskipped = self._unskipped.get(word, (len(word), b""))
         if merges >= needed and unskipped:
             return unskipped
-        ids, found = [], self._segment(word, variant, merges)
+        ids, found = [], self._segment(word, merges, later)
         for piece in found:
             if piece in self._ids:
                 ids.append(self._ids[piece])
             else:
                 raw = piece.replace(LITERAL_SPACE_MARK, SPACE).encode("utf-8", "surrogatepass")
                 ids += [self._byte_ids[b] for b in raw]
-        packed = b"".join(i.to_bytes(4, "little") for i in ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if self._drops and merges >= len(word) - 1:
             self._unskipped[word] = len(word) - len(found), packed
         return packed
 
-    def _variants(self, doc_id: int, count: int) -> list[int]:
-        """The variant of each of a document's words, by its place."""
+    def _skips(self, doc_id: int, words: list[str]) -> list[int]:
+        """For each word of a document the merges before its first skip and, in the low half, its second.
+
+        A word of n characters has n - 1 merges at most, so larger numbers mean the same.
+        """
         if not self._drops:
-            return [0] * count
+            return [0] * len(words)
         document = tokens.mixed(np.array([doc_id], dtype=np.int64).view(np.uint64), self._seed)
-        return (tokens.mixed(document + np.arange(count, dtype=np.uint64)) >> np.uint64(64 - VARIANT_BITS)).tolist()
+        places = document + np.arange(len(words), dtype=np.uint64)
+        most = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) - 1
+        first, second = (np.log((tokens.mixed(places, draw) + 1.0) / 2.0 ** 64) * self._per_log for draw in (0, 1))
+        first = np.minimum(first, most).astype(np.int64)
+        return (first << 32 | np.minimum(second, most - first).astype(np.int64)).tolist()
 
     def encode(self, text: str, doc_id: int = 0) -> bytes:
         """The text's piece ids; an empty text has none."""
@@ -120,15 +133,14 @@ class PieceCodec:
         if len(known) > CACHED_WORDS:
             known.clear()
             self._unskipped.clear()
-        drawn = list(zip(words, self._variants(doc_id, len(words))))
-        for word in {w for w in drawn if w not in known}:
+        drawn = list(zip(words, self._skips(doc_id, words)))
+        for word in set(drawn).difference(known):
             known[word] = self._encode_word(*word)
-        return b"".join([known[w] for w in drawn])
+        return b"".join(map(known.__getitem__, drawn))
 
     def decode(self, ids: bytes) -> str:
         """The text that gave ``ids``, whatever was skipped."""
-        table = self._bytes_of
-        return b"".join([table[i] for i in memoryview(ids).cast("I")])[1:].decode("utf-8")
+        return b"".join(map(self._bytes_of.__getitem__, memoryview(ids).cast("I")))[1:].decode("utf-8")
 
 
 @lru_cache(maxsize=4)
