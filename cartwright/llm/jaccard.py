@@ -10,8 +10,8 @@ Joining all pairs within a group of near copies would grow with the square of th
 Instead every block first has one leader, the set with most blocks in common with others, and
 each round compares the other sets of a block with its leader alone. Sets that linked are one
 component from then on, blocks within one component are done, and a leader leaves its blocks
-when all of them have been compared with it. The few pairs that are left in the end are compared
-with each other.
+when all of them have been compared with it. Sets that still are apart when rounds find few links
+are joined on their rarest members instead.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.llm import tokens
@@ -33,6 +33,7 @@ LEAST_PERCENT = 80
 # Of two sets at the threshold, each block agrees with a chance of 1/e or more, so this many
 # blocks all miss such a pair in less than one case of a million. None joins every block.
 JOINED_BLOCKS = 32
+LEAST_YIELD = 100  # a further round with leaders is worth its cost from one link in so many rows on
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -176,55 +177,62 @@ def _compared_with_leaders(placed: DataFrame) -> DataFrame:
     return lookup_join(placed, leaders, "key", "inner")
 
 
-def _pairs_apart(placed: DataFrame) -> int:
-    """How many pairs within blocks are in different components."""
-    size = F.col("count").cast("double")
-    apart = (placed.groupBy("key", "component").count().groupBy("key")
-             .agg(((F.sum(size) * F.sum(size) - F.sum(size * size)) / 2).alias("pairs")))
-    return int(apart.agg(F.sum("pairs")).first()[0] or 0)
+def _sharing_rare_members(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that may link, by the rarest members they share.
+
+    Members are ordered by how many sets hold them. The members from the first shared one on must
+    suffice for a link, so it is among the rarest few of both sets. Near copies that do not link
+    with their leader differ from it in members of their own, so they meet few other sets here.
+    """
+    blocks = placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
+    apart = lookup_join(placed.select("key", "node", "component"), blocks, "key", "inner").select("node", "component").distinct()
+    held = apart.join(members.select("node", "n", "members"), "node").select(
+        "node", "component", "n", F.explode("members").alias("member"))
+    ordered = lookup_join(held, held.groupBy("member").agg(F.count("*").alias("sets")), "member", "inner").withColumn(
+        "rest", F.col("n") + 1 - F.row_number().over(Window.partitionBy("node").orderBy("sets", "member")))
+    rare = ordered.where((100 * F.col("rest") >= percent * F.col("n")) & (F.col("sets") > 1)).drop("sets")
+    other = rare.select("member", *[F.col(c).alias(f"{c}_") for c in rare.columns if c != "member"])
+    enough = (100 + percent) * F.least("rest", "rest_") >= percent * (F.col("n") + F.col("n_"))
+    return (rare.join(other, "member").where((F.col("node") < F.col("node_")) & (F.col("component") != F.col("component_")) & enough)
+            .select(F.col("node").alias("src"), F.col("node_").alias("dst"), "component", "component_").distinct())
 
 
 def linked_components(shared: DataFrame, members: DataFrame, percent: int, folder: str) -> DataFrame:
     """(node, component) of every node that links with another.
 
     ``shared`` holds the blocks (key) that each node has in common with others, and how many
-    sets these blocks hold (blocks). Rounds end when the pairs left are no more than these rows,
-    or when a round finds no link.
+    sets these blocks hold (blocks). Rounds end when one finds few links for the rows it compares.
     """
     spark = shared.sparkSession
     sketches = members.select("node", "n", "sketch")
-    placed, rows, links, turn = shared.withColumn("component", F.col("node")), shared.count(), None, 0
-    while (left := _pairs_apart(placed)) > rows or (left and not turn):
+
+    def write_links(pairs: DataFrame, name: str) -> DataFrame:
+        near = (lookup_join(pairs, sketches.toDF("dst", "n_", "sketch_"), "dst", "inner")
+                .join(sketches.toDF("src", "n", "sketch"), "src").where(_may_link(percent)).select(*pairs.columns))
+        (verified(near, members, percent).select(F.col("component").alias("src"), F.col("component_").alias("dst"))
+         .distinct().write.parquet(f"{folder}/{name}"))
+        return spark.read.parquet(f"{folder}/{name}")
+
+    placed, links, turn = shared.withColumn("component", F.col("node")), None, 0
+    while True:
         turn += 1
         _compared_with_leaders(placed).write.parquet(f"{folder}/blocks_{turn}")
         blocks = spark.read.parquet(f"{folder}/blocks_{turn}")
         pairs = (blocks.where("component <> leader.component")
                  .select(F.col("node").alias("src"), F.col("leader.node").alias("dst"), "component",
                          F.col("leader.component").alias("component_")).distinct())
-        pairs = (lookup_join(pairs, sketches.toDF("dst", "n_", "sketch_"), "dst", "inner")
-                 .join(sketches.toDF("src", "n", "sketch"), "src").where(_may_link(percent)).select(*pairs.columns))
-        (verified(pairs, members, percent).select(F.col("component").alias("src"), F.col("component_").alias("dst"))
-         .distinct().write.parquet(f"{folder}/links_{turn}"))
-        found = spark.read.parquet(f"{folder}/links_{turn}")
+        found = write_links(pairs, f"links_{turn}")
+        links = found if links is None else links.unionByName(found)
         placed = blocks.where("node <> leader.node").drop("leader")
-        if found.isEmpty():
+        if found.count() * LEAST_YIELD <= blocks.count():
             break
-        links = found if links is None else links.unionByName(found)
         joined = connected_components(found).toDF("component", "joined")
         lookup_join(placed, joined, "component").select(
             "key", "node", "blocks", F.coalesce("joined", "component").alias("component")
         ).write.parquet(f"{folder}/placed_{turn}")
         placed = spark.read.parquet(f"{folder}/placed_{turn}")
 
-    apart = placed.select("key", "node", "component").join(sketches, "node")
-    other = apart.select("key", *[F.col(c).alias(f"{c}_") for c in apart.columns if c != "key"])
-    pairs = (apart.join(other, (apart["key"] == other["key"]) & (F.col("node") < F.col("node_"))
-                        & (F.col("component") != F.col("component_")) & _may_link(percent))
-             .select(F.col("node").alias("src"), F.col("node_").alias("dst"), "component", "component_").distinct())
-    (verified(pairs, members, percent).select(F.col("component").alias("src"), F.col("component_").alias("dst"))
-     .write.parquet(f"{folder}/last_links"))
-    last = spark.read.parquet(f"{folder}/last_links")
-    return connected_components(last if links is None else links.unionByName(last))
+    return connected_components(links.unionByName(write_links(_sharing_rare_members(placed, members, percent), "last_links")))
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT,

@@ -261,6 +261,16 @@ def test_near_copies_of_one_text_are_found_through_leaders_and_all_blocks(spark)
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected
 
 
+def test_near_copies_too_far_apart_to_link_are_not_compared_in_pairs(spark):
+    # Made-up members: all sets share most of them, and only two sets share their own ones as well.
+    shared = list(range(1000, 1080))
+    sets = [(i, shared + [10_000 + 20 * max(i, 1) + j for j in range(20)]) for i in range(200)]
+    members = spark.createDataFrame([(i, len(s), s) for i, s in sets], "node long, n long, members array<long>")
+    placed = members.selectExpr("1L AS key", "node", "node AS component")
+    got = jaccard._sharing_rare_members(placed, members, 85).collect()
+    assert [(r.src, r.dst) for r in got] == [(0, 1)]
+
+
 def test_a_sketch_never_shows_more_differences_than_the_sets_have():
     rng = np.random.default_rng(2)
     for size in (1, 64, 65, 3000):
