@@ -1,7 +1,9 @@
 """Product companions against reference SQL, and master records against plain Python."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +29,31 @@ def test_a_customer_with_thousands_of_products_is_counted_in_full(spark, monkeyp
         ("p0007", "p1999"), ("p1999", "p0007")}
 
 
+def test_busy_customers_and_single_products_count_alike(spark, monkeypatch):
+    # Orders made up for the test: three customers take most products, the others a few each.
+    rng = random.Random(4)
+    names = [f"p{i:03d}" for i in range(150)]
+    bought = {c: set(rng.sample(names, 110 if c < 3 else rng.randint(1, 6))) for c in range(80)}
+    common = Counter((a, b) for products in bought.values() for a in products for b in products if a != b)
+    expected = set()
+    for product in names:
+        best = sorted((-n, b) for (a, b), n in common.items() if a == product)[:4]
+        expected |= {(product, rank, b, -n) for rank, (n, b) in enumerate(best, 1)}
+    orders = spark.createDataFrame([(c, p) for c, products in bought.items() for p in products],
+                                   "customer_id long, product_id string")
+    monkeypatch.setattr(recommendations, "PAIRS_AT_ONCE", 50)
+    for busy_from in (100, 1000):
+        monkeypatch.setattr(recommendations, "BUSY_PRODUCTS", busy_from)
+        assert set(map(tuple, recommendations.companions(orders, top=4).collect())) == expected
+
+
+def test_counting_needs_room_for_pairs_and_not_for_all_products():
+    products = np.arange(300_000)
+    first, second, totals = recommendations.best_of_square(
+        products // 2, products, np.zeros_like(products), products >= 0, products >= 0, 10)
+    assert (first == products).all() and (second == products ^ 1).all() and (totals == 1).all()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_master_records(spark, data_root, folder):
     root = f"{data_root}/{folder}"
