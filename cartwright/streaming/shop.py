@@ -26,7 +26,6 @@ from cartwright.streaming.runner import run_available, start_stream
 
 Transform = Callable[[DataFrame], DataFrame]
 SNAPSHOT_TABLES = ("customers", "orders", "feedback")
-LSN_BITS = 20  # records of about a million neighbouring changes share a bucket
 RECORD_KEY = ("source_table", "source_id", "lsn", "nth")
 
 
@@ -97,17 +96,22 @@ class DatabaseSink:
         change.write(table, last.drop("_new"), bucket, replace=True)
 
     def add_once(self, change: GroupChange, table: str, records: DataFrame) -> None:
-        """Add the records that no earlier batch or replay has added."""
+        """Add the records that no earlier batch or replay has added.
+
+        Each batch is kept together, and only files that hold lsns of its range are compared with it.
+        """
         fields, spellings = payload_fields(records, table)
         of_change = Window.partitionBy("source_table", "source_id", "lsn").orderBy("payload")
         numbered = records.filter(F.col("table_name") == table).withColumn("nth", F.row_number().over(of_change))
         rows = (C.decode(numbered, table, fields, RECORD_KEY, spellings)
                 .withColumn(C.INGESTED_AT, F.localtimestamp()))
-        bucket = F.coalesce(F.shiftright("lsn", LSN_BITS), F.lit(-1)).cast("int")
-        old = self.group.read(table, touched_buckets(rows, bucket))
+        old = self.group.read(table)
         if old is not None:
+            low, high, snapshot = records.agg(F.min("lsn"), F.max("lsn"), F.max(F.isnull("lsn"))).first()
+            near = F.col("lsn").between(low, high)
+            old = old.filter(near | F.isnull("lsn") if snapshot else near)
             rows = rows.join(old, C.null_safe_on(rows, old, RECORD_KEY), "left_anti")
-        change.write(table, rows, bucket, replace=False)
+        change.write(table, rows, F.lit(0), replace=False)
 
     def table(self, name: str) -> DataFrame:
         """The rows of a table without tombstones; none, with an id alone, before any arrived."""

@@ -120,6 +120,18 @@ def test_one_changed_row_writes_one_bucket_and_old_versions_stay_readable(spark,
     assert before.read("orders").where("status = 'gone'").isEmpty() and before.read("orders").count() == 500
 
 
+def test_events_of_distant_lsns_share_a_folder_and_are_added_once(spark, tmp_path):
+    sink = shop.DatabaseSink(spark, str(tmp_path), E.username_and_order_events)
+    sink.load_snapshots({"orders": spark.range(3).select("id", F.lit(1).alias("customer_id"), F.lit("placed").alias("status"))})
+    rows = [(n << 24, "orders", "U", {"id": n, "status": "shipped"}, 0) for n in range(40)]
+    sink(changes(spark, rows[:30]), 0)
+    sink(changes(spark, rows[20:]), 1)
+    folders = [f for kept in sink.group.tables["order_events"]["buckets"].values() for f in kept]
+    assert len(folders) == 3
+    assert sorted(r.lsn for r in sink.table("order_events").where("lsn is not null").collect()) == [r[0] for r in rows]
+    assert sink.table("order_events").count() == 43
+
+
 def test_a_running_replica_takes_up_new_changes(spark, tmp_path):
     root, dest = str(tmp_path / "in"), str(tmp_path / "out")
     small_shop(spark, root, BATCHES[:1])
