@@ -118,6 +118,16 @@ def _digests(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(np.array([tokens.mixed(s, 5).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64))
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path`` and read again.
+
+    A lookup join holds the plan of its facts twice, so a chain of joins on rows that are not
+    stored doubles its plan with every join, and planning it fills the driver's memory.
+    """
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def document_sets(docs: DataFrame, width: int, percent: int, joined_blocks: int | None = JOINED_BLOCKS) -> DataFrame:
     """Per row of ``docs`` (row, doc_id, text) its set's size, digest (node) and join keys."""
     bands = size_bands(percent, 1 << 32)
@@ -185,12 +195,15 @@ def _sharing_rare_members(placed: DataFrame, members: DataFrame, percent: int) -
     with their leader differ from it in members of their own, so they meet few other sets here.
     """
     blocks = placed.groupBy("key").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a < _b")
-    apart = lookup_join(placed.select("key", "node", "component"), blocks, "key", "inner").select("node", "component").distinct()
+    folder = new_run_dir(placed.sparkSession, "rare_members")
+    apart = stored(lookup_join(placed.select("key", "node", "component"), blocks, "key", "inner")
+                   .select("node", "component").distinct(), f"{folder}/apart")
     held = apart.join(members.select("node", "n", "members"), "node").select(
         "node", "component", "n", F.explode("members").alias("member"))
     ordered = lookup_join(held, held.groupBy("member").agg(F.count("*").alias("sets")), "member", "inner").withColumn(
         "rest", F.col("n") + 1 - F.row_number().over(Window.partitionBy("node").orderBy("sets", "member")))
-    rare = ordered.where((100 * F.col("rest") >= percent * F.col("n")) & (F.col("sets") > 1)).drop("sets")
+    rare = stored(ordered.where((100 * F.col("rest") >= percent * F.col("n")) & (F.col("sets") > 1)).drop("sets"),
+                  f"{folder}/rare")
     other = rare.select("member", *[F.col(c).alias(f"{c}_") for c in rare.columns if c != "member"])
     enough = (100 + percent) * F.least("rest", "rest_") >= percent * (F.col("n") + F.col("n_"))
     return (rare.join(other, "member").where((F.col("node") < F.col("node_")) & (F.col("component") != F.col("component_")) & enough)
@@ -203,21 +216,20 @@ def linked_components(shared: DataFrame, members: DataFrame, percent: int, folde
     ``shared`` holds the blocks (key) that each node has in common with others, and how many
     sets these blocks hold (blocks). Rounds end when one finds few links for the rows it compares.
     """
-    spark = shared.sparkSession
     sketches = members.select("node", "n", "sketch")
 
     def write_links(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = stored(pairs, f"{folder}/pairs_{name}")
         near = (lookup_join(pairs, sketches.toDF("dst", "n_", "sketch_"), "dst", "inner")
                 .join(sketches.toDF("src", "n", "sketch"), "src").where(_may_link(percent)).select(*pairs.columns))
-        (verified(near, members, percent).select(F.col("component").alias("src"), F.col("component_").alias("dst"))
-         .distinct().write.parquet(f"{folder}/{name}"))
-        return spark.read.parquet(f"{folder}/{name}")
+        found = verified(stored(near, f"{folder}/near_{name}"), members, percent)
+        return stored(found.select(F.col("component").alias("src"), F.col("component_").alias("dst")).distinct(),
+                      f"{folder}/{name}")
 
     placed, links, turn = shared.withColumn("component", F.col("node")), None, 0
     while True:
         turn += 1
-        _compared_with_leaders(placed).write.parquet(f"{folder}/blocks_{turn}")
-        blocks = spark.read.parquet(f"{folder}/blocks_{turn}")
+        blocks = stored(_compared_with_leaders(placed), f"{folder}/blocks_{turn}")
         pairs = (blocks.where("component <> leader.component")
                  .select(F.col("node").alias("src"), F.col("leader.node").alias("dst"), "component",
                          F.col("leader.component").alias("component_")).distinct())
@@ -227,10 +239,8 @@ def linked_components(shared: DataFrame, members: DataFrame, percent: int, folde
         if found.count() * LEAST_YIELD <= blocks.count():
             break
         joined = connected_components(found).toDF("component", "joined")
-        lookup_join(placed, joined, "component").select(
-            "key", "node", "blocks", F.coalesce("joined", "component").alias("component")
-        ).write.parquet(f"{folder}/placed_{turn}")
-        placed = spark.read.parquet(f"{folder}/placed_{turn}")
+        placed = stored(lookup_join(placed, joined, "component").select(
+            "key", "node", "blocks", F.coalesce("joined", "component").alias("component")), f"{folder}/placed_{turn}")
 
     return connected_components(links.unionByName(write_links(_sharing_rare_members(placed, members, percent), "last_links")))
 
@@ -265,8 +275,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     shared = common.select("key", "node").join(involved.select("node", "blocks"), "node")
     groups = linked_components(shared, spark.read.parquet(f"{folder}/members"), percent, folder)
 
-    named = nodes.select("node", "first_id").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    named = stored(nodes.select("node", "first_id").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")), f"{folder}/named")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_node = lookup_join(named, smallest, "component").select("node", "component_id")
     linked = F.when(F.col("n_shingles") > 0, F.col("node"))

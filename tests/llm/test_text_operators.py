@@ -271,6 +271,14 @@ def test_near_copies_too_far_apart_to_link_are_not_compared_in_pairs(spark):
     assert [(r.src, r.dst) for r in got] == [(0, 1)]
 
 
+def test_the_plan_for_rare_members_reads_each_side_once(spark):
+    members = spark.createDataFrame([(1, 2, [5, 6]), (2, 2, [5, 6])], "node long, n long, members array<long>")
+    placed = members.selectExpr("1L AS key", "node", "node AS component")
+    pairs = jaccard._sharing_rare_members(placed, members, 85)
+    assert pairs._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    assert [(r.src, r.dst) for r in pairs.collect()] == [(1, 2)]
+
+
 def test_a_sketch_never_shows_more_differences_than_the_sets_have():
     rng = np.random.default_rng(2)
     for size in (1, 64, 65, 3000):
