@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -244,6 +245,60 @@ def test_occurrences_of_one_word_are_split_in_several_ways(spark):
     assert len({codec.encode("international", doc_id) for doc_id in range(200)}) > 5
 
 
+def merged_one_by_one(codec: pieces.PieceCodec, word: str, first: int, later: int) -> list[str]:
+    """Plain merge loop: look at every pair of neighbours, take the best one or skip it for good."""
+    parts, passed, merges, skips = [(i, c) for i, c in enumerate(word)], set(), first, 0
+    while True:
+        pairs = [(codec._ranks[a[1] + b[1]], i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:]))
+                 if a[1] + b[1] in codec._ranks and (a, b) not in passed]
+        if not pairs:
+            return [part for _, part in parts]
+        _, i, a, b = min(pairs)
+        if merges:
+            parts[i:i + 2] = [(a[0], a[1] + b[1])]
+            merges -= 1
+        else:
+            passed.add((a, b))
+            skips += 1
+            merges = later if skips == 1 else codec._merges_before_skip(word, [first, later, skips])
+
+
+def test_words_merged_together_are_split_as_by_a_plain_loop():
+    # Made-up words of many lengths, with repeated spaces, literal U+2581 and characters without a piece.
+    rng = random.Random(4)
+    letters = ["a", "e", "n", "th", "ing", "tion", "er", "é", "▁", "  ", "猫", "\U0001f600", ".", "\n"]
+    texts = [" ".join("".join(rng.choices(letters, k=rng.choice([1, 3, 6, 12, 40]))) for _ in range(30))
+             for _ in range(40)] + ["", "international" * 200]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    for dropout in (0.0, 0.3, 1.0):
+        codec = pieces.PieceCodec(path, dropout, 7)
+        found = codec.encode_all(texts, list(range(len(texts))))
+        assert [codec.decode(ids) if ids else "" for ids in found] == texts
+        assert found == [codec.encode(text, i) for i, text in enumerate(texts)]
+        for i, text in enumerate(texts[:-1]):
+            marked = (" " + text).replace("▁", pieces.LITERAL_SPACE_MARK).replace(" ", "▁") if text else ""
+            words = re.findall("▁*[^▁]+|▁+", marked)
+            sizes = np.array([len(word) for word in words], dtype=np.int64)
+            skips = codec._skips(np.array([i]), np.array([len(words)]), sizes)
+            expected = []
+            for word, first, later in zip(words, *(a.tolist() for a in skips)):
+                for part in merged_one_by_one(codec, word, first, later):
+                    raw = part.replace(pieces.LITERAL_SPACE_MARK, "▁").encode()
+                    expected += [codec._ids[part]] if part in codec._ids else [codec._byte_ids[b] for b in raw]
+            assert list(memoryview(found[i]).cast("I")) == expected
+
+
+def test_words_that_occur_once_are_not_merged_one_by_one(monkeypatch):
+    # Made-up words, all different, so that nothing can be remembered from an earlier one.
+    rng = random.Random(6)
+    text = " ".join({"".join(rng.choices("aeinorst", k=rng.randint(5, 12))) for _ in range(5000)})
+    alone, segment = [], pieces.PieceCodec._segment
+    monkeypatch.setattr(pieces.PieceCodec, "_segment", lambda self, *a: alone.append(a) or segment(self, *a))
+    codec = pieces.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert codec.decode(codec.encode(text, 1)) == text
+    assert len(alone) < 50
+
+
 def test_near_copies_of_one_text_are_found_through_leaders_and_all_blocks(spark):
     # Made-up copies of one text with a few changed words each; many pairs of copies do not link directly.
     rng = random.Random(5)
