@@ -83,13 +83,14 @@ class GroupChange:
         rows = rows.withColumn(BUCKET, bucket)
         folder = self.new_folder(name)
         rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        written = self.group.spark.read.schema(rows.schema).parquet(folder)
-        touched = [r[0] for r in written.select(BUCKET).distinct().collect()]
+        # The files lie in one folder per bucket, so their names tell the buckets without reading a row.
+        files = self.group.spark.read.schema(rows.schema).parquet(folder).inputFiles()
+        touched = {file.rsplit("/", 2)[1].removeprefix(f"{BUCKET}=") for file in files}
         table = self.tables.setdefault(name, {"schema": T.StructType().jsonValue(), "buckets": {}})
         known = {field["name"].lower() for field in table["schema"]["fields"]}
         table["schema"]["fields"] += [field.jsonValue() for field in rows.schema
                                       if field.name.lower() not in known | {BUCKET}]
-        for number in map(str, touched):
+        for number in sorted(touched):
             kept = [] if replace else table["buckets"].get(number, [])
             table["buckets"][number] = [*kept, f"{folder}/{BUCKET}={number}"]
 

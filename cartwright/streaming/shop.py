@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +44,19 @@ def deployed_after(batch_no: int, transform: Transform) -> Transform:
     return run
 
 
+def targets_of(records: DataFrame, own: Column) -> list[Row]:
+    """The tables that ``records`` go to, each with its payload keys and range of lsns, in one pass.
+
+    Records for the row's own table and those from other tables count as two targets. The keys are
+    those of inserts and updates, a small bounded set.
+    """
+    keys = F.when(F.col("op").isin("I", "U"), F.json_object_keys("payload"))
+    return (records.select("table_name", own.alias("own"), "lsn", F.explode_outer(keys).alias("key"))
+            .groupBy("table_name", "own")
+            .agg(F.collect_set("key").alias("payload_keys"), F.min("lsn").alias("first_lsn"),
+                 F.max("lsn").alias("last_lsn"), F.max(F.isnull("lsn")).alias("has_snapshot")).collect())
+
+
 class DatabaseSink:
     """``foreachBatch`` handler for changes of many tables; ``wanted`` may narrow these down.
 
@@ -76,40 +89,40 @@ class DatabaseSink:
         change = self.group.change()
         own = F.col("table_name") == F.col("source_table")
         try:
-            targets = records.select("table_name", own.alias("own")).distinct().collect()
-            for table, is_own in sorted(map(tuple, targets)):
-                write = self.merge if is_own else self.add_once
-                write(change, table, records.filter(own if is_own else ~own))
+            for target in sorted(targets_of(records, own), key=lambda t: (t.table_name, t.own)):
+                write = self.merge if target.own else self.add_once
+                write(change, target, records.filter(own if target.own else ~own))
             change.commit(batch_id)
         finally:
             records.unpersist()
 
-    def merge(self, change: GroupChange, table: str, records: DataFrame) -> None:
+    def merge(self, change: GroupChange, target: Row, records: DataFrame) -> None:
         """Update the buckets that hold the changed rows; of equal lsns the newest record wins."""
-        fields, spellings = payload_fields(records, table)
+        table = target.table_name
+        fields, spellings = payload_fields(records, table, keys=target.payload_keys)
         rows = (C.decode(records, table, fields, ("lsn", "op", "batch_no"), spellings)
                 .withColumn(C.INGESTED_AT, F.localtimestamp()))
         bucket = bucket_of("id", self.buckets)
-        old = self.group.read(table, touched_buckets(rows, bucket))
+        old = self.group.read(table, touched_buckets(rows, bucket)) if table in self.group.tables else None
         both = union([rows.withColumn("_new", F.lit(1)), None if old is None else old.withColumn("_new", F.lit(0))])
         last = first_per_key(both, ["id"], [F.col("lsn").desc_nulls_last(), F.col("_new").desc()])
         change.write(table, last.drop("_new"), bucket, replace=True)
 
-    def add_once(self, change: GroupChange, table: str, records: DataFrame) -> None:
+    def add_once(self, change: GroupChange, target: Row, records: DataFrame) -> None:
         """Add the records that no earlier batch or replay has added.
 
         Each batch is kept together, and only files that hold lsns of its range are compared with it.
         """
-        fields, spellings = payload_fields(records, table)
+        table = target.table_name
+        fields, spellings = payload_fields(records, table, keys=target.payload_keys)
         of_change = Window.partitionBy("source_table", "source_id", "lsn").orderBy("payload")
         numbered = records.filter(F.col("table_name") == table).withColumn("nth", F.row_number().over(of_change))
         rows = (C.decode(numbered, table, fields, RECORD_KEY, spellings)
                 .withColumn(C.INGESTED_AT, F.localtimestamp()))
         old = self.group.read(table)
         if old is not None:
-            low, high, snapshot = records.agg(F.min("lsn"), F.max("lsn"), F.max(F.isnull("lsn"))).first()
-            near = F.col("lsn").between(low, high)
-            old = old.filter(near | F.isnull("lsn") if snapshot else near)
+            near = F.col("lsn").between(target.first_lsn, target.last_lsn)
+            old = old.filter(near | F.isnull("lsn") if target.has_snapshot else near)
             rows = rows.join(old, C.null_safe_on(rows, old, RECORD_KEY), "left_anti")
         change.write(table, rows, F.lit(0), replace=False)
 

@@ -132,6 +132,27 @@ def test_events_of_distant_lsns_share_a_folder_and_are_added_once(spark, tmp_pat
     assert sink.table("order_events").count() == 43
 
 
+def test_snapshots_of_all_tables_are_looked_through_once(spark, tmp_path, monkeypatch):
+    root, kind, passes = str(tmp_path / "in"), type(spark.range(1)), []
+    small_shop(spark, root, BATCHES[:1])
+    sink, collect = shop.DatabaseSink(spark, str(tmp_path / "out"), E.username_and_order_events), kind.collect
+    monkeypatch.setattr(kind, "collect", lambda rows: passes.append(rows) or collect(rows))
+    sink.load_snapshots(shop.shop_snapshots(spark, root))
+    assert len(passes) == 1
+    assert set(sink.group.tables) == {"customers", "feedback", "order_events", "orders"}
+
+
+def test_changes_without_id_or_payload_and_tables_with_deletes_alone(spark, tmp_path):
+    sink = shop.DatabaseSink(spark, str(tmp_path), E.username_and_order_events)
+    sink(changes(spark, [(1, "orders", "I", {"status": "placed"}, 0), (2, "orders", "U", None, 0),
+                         (3, "gift_cards", "D", {"id": 4, "Note": "x"}, 0), (4, "extra", "I", {}, 0),
+                         (5, "extra", "I", {"ID": 6, "note": "a", "Note": "b"}, 0)]), 0)
+    assert [(r.id, r.lsn, r.status) for r in sink.table("orders").collect()] == [(None, 2, None)]
+    assert [(r.order_id, r.lsn) for r in sink.table("order_events").collect()] == [(None, 1)]
+    assert sink.table("gift_cards").count() == 0 and "Note" not in sink.group.read("gift_cards").columns
+    assert rows_of(sink.table("extra").select("id", "lsn", "Note")) == [(6, 5, "b"), (None, 4, None)]
+
+
 def test_a_running_replica_takes_up_new_changes(spark, tmp_path):
     root, dest = str(tmp_path / "in"), str(tmp_path / "out")
     small_shop(spark, root, BATCHES[:1])
