Pick each order and customer row once per batch (stream_final_result)

Symptom: the joins behind the final table ran the choice of each order's and customer's row again for every use of these rows, and publishing the kept rows ran it once more.
Evidence: over the 0.04 GB input the job shuffled 367 MB for 983,955 rows returned, used 1271 CPU seconds a GB and read 2,839,393 rows.
Fix: the kept rows are published first; later batches build the changed final rows from these tables, and the first batch stores its kept rows while they are written and joined. A batch counts as complete once all three tables hold it.
Effect: at 1 GB of input CPU 851 -> 938 s, shuffle 3.87 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 16.24 -> 5.58 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 253 -> 253 MB; at 6 GB of input CPU 3973 -> 3097 s, shuffle 23.32 -> 14.56 GB, spill 0.00 -> 0.00 GB, read 97.61 -> 33.53 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 936 -> 969 s, shuffle 3.63 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 15.90 -> 5.49 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 253 -> 253 MB.

@@ -7,6 +7,9 @@ that state and published as a new whole version after every micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,8 +110,9 @@ class FinalResultSink:
     shows its country as soon as its customer arrives and follows the customer's newest
     version, while the joins per batch cover the affected orders only.
 
-    The customers are published last and tell whether a batch is complete. A batch replayed
-    after a stop between two publishes skips the tables that hold it and completes the others.
+    The kept rows are published before the final table is built from them, so that each row is
+    picked once. A batch is complete when all three tables hold it: one replayed after a stop
+    between two publishes skips the tables that do and completes the others.
     """
 
     def __init__(self, spark: SparkSession, dest: str, products: DataFrame):
@@ -118,40 +122,48 @@ class FinalResultSink:
         self.products = products
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.customers.applied(batch_id):
+        if all(table.applied(batch_id) for table in (self.orders, self.customers, self.output)):
             return
-        batch = batch.persist()
-        try:
-            self._merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+        with ExitStack() as stored:
+            def once(rows: DataFrame) -> DataFrame:
+                stored.callback(rows.persist().unpersist)
+                return rows
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+            self._merge(once(batch), batch_id, once)
+
+    def _merge(self, batch: DataFrame, batch_id: int, once: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish the tables after ``batch``; ``once`` stores rows that several steps use."""
         orders = (batch.filter(F.col("_source") == "orders")
                        .select(*[F.col(f.name) for f in ORDERS_RAW]))
         customers = (batch.filter(F.col("_source") == "customers")
                           .select(*[F.col(_CUSTOMER_PREFIX + f.name).alias(f.name) for f in CUSTOMERS_RAW]))
+        first = not self.output.exists()
         kept_orders = (M.earliest_order_rows(orders) if not self.orders.exists() else
                        upsert(self.orders.read(), orders, ["order_id"], M.earliest_order_rows))
         kept_customers = (M.latest_customer_versions(customers) if not self.customers.exists() else
                           upsert(self.customers.read(), customers, ["customer_id"],
                                  M.latest_customer_versions))
-        if not self.output.exists():
+        if first:  # all kept rows are from this batch, and all go into the final table
+            kept_orders, kept_customers = once(kept_orders), once(kept_customers)
+        self.orders.publish(kept_orders, batch_id)
+        self.customers.publish(kept_customers, batch_id)
+        if first:
+            batch.unpersist()
             final = M.final_result(M.clean_order_columns(kept_orders),
                                    M.clean_customer_columns(kept_customers), self.products)
         else:
-            final = self._changed_final(kept_orders, kept_customers, orders, customers)
+            final = self._changed_final(orders, customers, once)
         self.output.publish(final, batch_id)
-        self.orders.publish(kept_orders, batch_id)
-        self.customers.publish(kept_customers, batch_id)
 
-    def _changed_final(self, kept_orders, kept_customers, orders, customers) -> DataFrame:
+    def _changed_final(self, orders: DataFrame, customers: DataFrame,
+                       once: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        kept_orders, kept_customers = self.orders.read(), self.customers.read()
         order_ids = orders.select("order_id").distinct()
         customer_ids = customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
-        affected = (kept_orders.join(order_ids, null_safe_on(kept_orders, order_ids, ["order_id"]),
-                                     "left_semi")
-                    .unionByName(kept_orders.join(customer_ids, "customer_id", "left_semi"))
-                    .distinct())
+        affected = once(kept_orders.join(order_ids, null_safe_on(kept_orders, order_ids, ["order_id"]),
+                                         "left_semi")
+                        .unionByName(kept_orders.join(customer_ids, "customer_id", "left_semi"))
+                        .distinct())
         affected_customers = kept_customers.join(
             affected.select("customer_id").distinct(), "customer_id", "left_semi")
         rebuilt = M.final_result(M.clean_order_columns(affected),

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cartwright import schemas
 from cartwright.plans import models as M
 from cartwright.plans import replication as R
 from cartwright.plans import source_jobs as S
 from cartwright.sources.tables import read_table, table_path
+from cartwright.sources.versioned import VersionedTable
 from cartwright.streaming import models as SM
 from cartwright.streaming import replication as SR
 
@@ -134,6 +136,38 @@ def test_final_result_stream_with_interleaved_arrivals(spark, small, tmp_path):
     assert same(got, M.cleaned_final_result(spark, small))
 
 
+def test_final_result_stream_picks_each_row_once(spark, tmp_path, monkeypatch):
+    # Made-up rows: missing ids, an order that comes again, and a customer who moves.
+    root, day, plans, publish = str(tmp_path / "in"), datetime(2025, 8, 1), [], VersionedTable.publish
+    batches = {
+        "orders_raw": [[(1, 7, "p", day, "USD"), (None, None, "p", day, None), (2, 8, None, None, "EUR")],
+                       [(1, 8, "p", day, "USD"), (None, 7, "q", day, "INR"), (3, 7, "p", day, "SGD")]],
+        "customers_raw": [[(7, day, "US"), (None, day, "SG")], [(7, datetime(2025, 8, 2), "IN"), (8, None, None)]]}
+    columns = {"orders_raw": ["order_id", "customer_id", "product_id", "created_at", "currency"],
+               "customers_raw": ["customer_id", "updated_at", "country_code"], "products_raw": ["product_id", "category"]}
+
+    def add(table, rows):
+        schema = schemas.TABLES[table]
+        full = [tuple(dict(zip(columns[table], row, strict=True)).get(f.name) for f in schema) for row in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(table_path(root, table))
+
+    def seen(self, rows, *args):
+        plans.append((self.name, rows._jdf.queryExecution().analyzed().toString()))
+        return publish(self, rows, *args)
+
+    add("products_raw", [("p", "toys")])
+    monkeypatch.setattr(VersionedTable, "publish", seen)
+    cached = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+    for nth in range(2):
+        for table, parts in batches.items():
+            add(table, parts[nth])
+        got = SM.stream_final_result(spark, root, dest=str(tmp_path / "out"))
+        assert same(got, M.cleaned_final_result(spark, root))
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == cached
+    final = [plan for name, plan in plans if name == "cleaned_final_result"]
+    assert len(final) == 2 and "Window" not in final[1]
+
+
 def test_replica_sink_adds_new_fields_and_ignores_replayed_batches(spark, tmp_path):
     # Made-up change rows for the test; the second batch brings a field never seen before.
     def feed(rows):
