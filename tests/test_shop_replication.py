@@ -142,6 +142,18 @@ def test_snapshots_of_all_tables_are_looked_through_once(spark, tmp_path, monkey
     assert set(sink.group.tables) == {"customers", "feedback", "order_events", "orders"}
 
 
+def test_a_backfill_looks_through_its_history_twice_before_writing(spark, tmp_path, monkeypatch):
+    # Once for the tables, fields and lsns it holds, once for the parts of the replicated table to rewrite.
+    root, kind, passes = str(tmp_path / "in"), type(spark.range(1)), []
+    small_shop(spark, root, BATCHES)
+    sink, collect = shop.DatabaseSink(spark, str(tmp_path / "out"), shop.order_event_records), kind.collect
+    sink.load_snapshots(shop.shop_snapshots(spark, root, ["orders"]))
+    monkeypatch.setattr(kind, "collect", lambda rows: passes.append(rows) or collect(rows))
+    shop.backfill(spark, root, sink, "orders", shop.order_event_records, 1)
+    assert len(passes) == 2
+    assert rows_of(sink.table("order_events").select("lsn", "event_type")) == [(1, "order_shipped"), (None, "order_placed")]
+
+
 def test_changes_without_id_or_payload_and_tables_with_deletes_alone(spark, tmp_path):
     sink = shop.DatabaseSink(spark, str(tmp_path), E.username_and_order_events)
     sink(changes(spark, [(1, "orders", "I", {"status": "placed"}, 0), (2, "orders", "U", None, 0),
